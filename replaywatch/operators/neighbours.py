@@ -28,14 +28,15 @@ def bucket_width(gap_ms: int, bucket_ms: int | None = None) -> int:
 
 
 def with_neighbours(df: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS, key: str = "key",
-                    t: str = "t") -> DataFrame:
-    """Add ``prev_t`` and ``next_t``: the nearest earlier-or-equal and
-    later-or-equal record time of the same key (null at the ends).
+                    t: str = "t", tiebreak: list[str] | None = None) -> DataFrame:
+    """Add ``prev_t`` and ``next_t``: the time of the previous and next record
+    of the same key in time order (null at the ends).
 
-    Records with equal times are each other's neighbours, so their gap is 0.
+    Records with equal times are each other's neighbours, so their gap is 0;
+    ``tiebreak`` columns fix which of them comes first.
     """
     b = F.floor(F.col(t) / F.lit(bucket_ms))
-    in_bucket = Window.partitionBy(key, "_b").orderBy(t)
+    in_bucket = Window.partitionBy(key, "_b").orderBy(t, *(tiebreak or []))
     df = (df.withColumn("_b", b)
             .withColumn("prev_t", F.lag(t).over(in_bucket))
             .withColumn("next_t", F.lead(t).over(in_bucket)))
