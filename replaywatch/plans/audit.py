@@ -123,3 +123,46 @@ def replay_by_path_hour(spark: SparkSession, folder: str) -> DataFrame:
     return (per_req.groupBy("url", F.date_trunc("hour", from_millis("t")).alias("hour"))
                    .agg(F.sum("n").alias("replay_rows"), F.count(F.lit(1)).alias("requests"),
                         F.count_distinct("key").alias("keys")))
+
+
+def late_rows(log: DataFrame, delay_ms: int) -> DataFrame:
+    """Keyed records a replay stream with watermark delay ``delay_ms`` drops.
+
+    A stream reads each log partition in offset order; a record is behind the
+    watermark when a record earlier in its partition is more than the delay
+    newer. The watermark of a stream over several partitions follows the
+    newest record of any of them, so this is the least a stream drops.
+    """
+    recs = R.records(log, ["key", "ts", "action"])
+    return PO.with_lateness(recs).where(F.col("lateness_ms") > delay_ms)
+
+
+def late_row_report(spark: SparkSession, folder: str, delay_ms: int = 30_000) -> DataFrame:
+    """Which log rows a replay stream with a ``delay_ms`` watermark drops as
+    late, and what each drop does to replay detection for its key.
+
+    Replay pairs are computed with and without the dropped rows. A pair only
+    present without them is a false replay (typically a dropped response
+    leaves its request alone); a pair only present with them is a missed
+    replay. Each dropped row reports those counts for its key and an
+    ``effect``: false_replay, missed_replay, both or none.
+    """
+    log = read_log(spark, folder)
+    dropped = late_rows(log, delay_ms)
+    kept = log.join(dropped.select(*R.POSITION), R.POSITION, "left_anti")
+    full = RP.request_marker_pairs(log, request_columns=["key"]).groupBy("key", *R.POSITION).agg(
+        F.count(F.lit(1)).alias("a"))
+    part = RP.request_marker_pairs(kept, request_columns=["key"]).groupBy("key", *R.POSITION).agg(
+        F.count(F.lit(1)).alias("b"))
+    diff = (full.join(part, ["key", *R.POSITION], "full_outer")
+                .select("key", (F.coalesce("b", F.lit(0)) - F.coalesce("a", F.lit(0))).alias("d"))
+                .groupBy("key").agg(F.sum(F.greatest("d", F.lit(0))).alias("false_replays"),
+                                    F.sum(F.greatest(-F.col("d"), F.lit(0))).alias("missed_replays")))
+    out = dropped.join(diff, "key", "left").select(
+        "topic", "partition", "offset", "key", "action", "ts", "lateness_ms",
+        F.coalesce("false_replays", F.lit(0)).cast("long").alias("false_replays"),
+        F.coalesce("missed_replays", F.lit(0)).cast("long").alias("missed_replays"))
+    effect = (F.when((F.col("false_replays") > 0) & (F.col("missed_replays") > 0), "both")
+               .when(F.col("false_replays") > 0, "false_replay")
+               .when(F.col("missed_replays") > 0, "missed_replay").otherwise("none"))
+    return out.withColumn("effect", effect)

@@ -1,0 +1,91 @@
+"""Streaming changelog of the session table.
+
+Session windows in Spark's streaming aggregation cannot run in update mode, so
+the change stream (an upsert per record, preceded by a delete of the session
+it grows) is kept by hand with ``applyInPandasWithState``, grouped by key.
+
+Per key the state holds the latest session (start, end, count), the last
+``seq`` and the records not yet processed. A record is processed only once
+the watermark has passed it: no record of the key that arrives later can then
+come before it, so the changes come out in exactly the batch order. An
+event-time timeout wakes the key when the watermark passes its oldest buffered
+record. The session fields are dropped once the session can no longer grow;
+the ``seq`` counter stays for ``seq_retention_ms`` after the key's last record,
+so a key reused within that time keeps numbering its changes.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from replaywatch.streaming.jobs import keyed_events
+
+OUTPUT = ("key string, seq long, op string, session_start timestamp, session_end timestamp, "
+          "n long")
+STATE = ("seq long, s long, e long, n long, last long, "
+         "buf_t array<long>, buf_p array<int>, buf_o array<long>")
+NO_TIME = -1
+
+
+def _ts(ms):
+    return pd.Timestamp(ms, unit="ms", tz="UTC") if ms is not None else None
+
+
+def _changelog_fn(gap_ms: int, seq_retention_ms: int):
+    def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        k = key[0]
+        if state.exists:
+            seq, s, e, n, last, bt, bp, bo = state.get
+            buf = list(zip(bt, bp, bo))
+            s = None if s == NO_TIME else s
+        else:
+            seq, s, e, n, last, buf = 0, None, None, 0, NO_TIME, []
+        if not state.hasTimedOut:
+            for pdf in pdfs:
+                buf.extend(zip(pdf["t"].tolist(), pdf["partition"].tolist(), pdf["offset"].tolist()))
+        wm = state.getCurrentWatermarkMs()
+        buf.sort()
+        ready = [r for r in buf if r[0] < wm]
+        buf = buf[len(ready):]
+        out = []
+        for t, _, _ in ready:
+            if s is not None and t - e <= gap_ms:
+                seq += 1
+                out.append((k, seq, "delete", _ts(s), _ts(e), None))
+                seq += 1
+                n += 1
+                e = t
+                out.append((k, seq, "upsert", _ts(s), _ts(t), n))
+            else:
+                seq += 1
+                s, e, n = t, t, 1
+                out.append((k, seq, "upsert", _ts(t), _ts(t), 1))
+            last = max(last, t)
+        if s is not None and not buf and wm > e + gap_ms:
+            s, e, n = None, None, 0
+        if not buf and s is None and wm > last + seq_retention_ms:
+            state.remove()
+        else:
+            state.update((seq, NO_TIME if s is None else s, NO_TIME if e is None else e, n, last,
+                          [r[0] for r in buf], [r[1] for r in buf], [r[2] for r in buf]))
+            wake = buf[0][0] + 1 if buf else (e + gap_ms + 1 if s is not None
+                                               else last + seq_retention_ms + 1)
+            state.setTimeoutTimestamp(max(wake, wm + 1))
+        if out:
+            yield pd.DataFrame(out, columns=["key", "seq", "op", "session_start", "session_end", "n"])
+    return step
+
+
+def session_changelog_stream(log: DataFrame, delay: str, gap_ms: int = 250,
+                             seq_retention_ms: int = 2 * 86_400_000) -> DataFrame:
+    """Every change to the session table (gap ``gap_ms``) of a log stream."""
+    events = keyed_events(log, delay).select(
+        "key", "et", F.unix_millis("et").alias("t"), "partition", "offset")
+    return events.groupBy("key").applyInPandasWithState(
+        _changelog_fn(gap_ms, seq_retention_ms), OUTPUT, STATE, "append",
+        GroupStateTimeout.EventTimeTimeout)
