@@ -22,7 +22,9 @@ def band_join(left: DataFrame, right: DataFrame, lower_ms: int, upper_ms: int,
     ``left_t + lower_ms <= right_t <= left_t + upper_ms`` (both ends inclusive).
 
     ``right`` must not share column names with ``left`` apart from ``key``,
-    which is kept once. With ``copy_side="right"`` each left row is present
+    which is kept once. A left column ``_jb`` is taken as the left bucket
+    (``floor(left_t / width)``), so a left side already partitioned by
+    (key, _jb) is joined without another shuffle. With ``copy_side="right"`` each left row is present
     once, so ``how`` may be ``inner``, ``left``, ``left_semi`` or
     ``left_anti``; copying the left side allows ``inner`` only.
     """
@@ -30,7 +32,8 @@ def band_join(left: DataFrame, right: DataFrame, lower_ms: int, upper_ms: int,
     rk = right.withColumnRenamed(key, "_jk")
     if copy_side == "right":
         # A right row at r matches left times in [r - upper, r - lower].
-        lb = left.withColumn("_jb", F.floor(F.col(left_t) / F.lit(width)))
+        lb = left if "_jb" in left.columns else left.withColumn(
+            "_jb", F.floor(F.col(left_t) / F.lit(width)))
         first = F.floor((F.col(right_t) - F.lit(upper_ms)) / F.lit(width))
         last = F.floor((F.col(right_t) - F.lit(lower_ms)) / F.lit(width))
         rb = rk.withColumn("_jb", F.explode(F.sequence(first, last)))

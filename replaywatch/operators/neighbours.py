@@ -79,7 +79,8 @@ def with_session_start(df: DataFrame, gap_ms: int, bucket_ms: int | None = None,
     bucket's first opening inherit the last opening of earlier buckets.
     """
     width = bucket_width(gap_ms, bucket_ms)
-    df = with_neighbours(df, width, key, t).withColumn("_b", F.floor(F.col(t) / F.lit(width)))
+    df = with_near_neighbours(df, gap_ms, width, key, t).withColumn(
+        "_b", F.floor(F.col(t) / F.lit(width)))
     df = df.withColumn("_open_t", F.when(opens_session(gap_ms, t), F.col(t)))
     upto = (Window.partitionBy(key, "_b").orderBy(t)
             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
@@ -90,3 +91,34 @@ def with_session_start(df: DataFrame, gap_ms: int, bucket_ms: int | None = None,
     out = df.join(carry, [key, "_b"])
     return (out.withColumn("session_start", F.coalesce("_start_in_b", "_carry"))
                .drop("_b", "_open_t", "_start_in_b", "_carry"))
+
+
+def with_near_neighbours(df: DataFrame, reach_ms: int, bucket_ms: int | None = None,
+                         key: str = "key", t: str = "t",
+                         tiebreak: list[str] | None = None) -> DataFrame:
+    """Add ``prev_t`` and ``next_t`` where they lie within ``reach_ms`` of the
+    record; null when the neighbour is farther away or absent.
+
+    Enough for every gap test up to ``reach_ms`` (session openings, markers,
+    sweeps), and cheaper than :func:`with_neighbours`: each record also goes,
+    as a ghost, to the adjacent bucket when it lies within ``reach_ms`` of
+    that bucket's edge, so one window over (key, bucket) sees every neighbour
+    that can matter. Ghosts are a share of about ``2 * reach_ms / bucket_ms``
+    of the rows and are dropped after the window.
+    """
+    # A neighbour within reach must lie at most one bucket away.
+    width = max(int(bucket_ms or bucket_width(reach_ms)), reach_ms + 1)
+    b = F.floor(F.col(t) / F.lit(width))
+    start = b * F.lit(width)
+    homes = F.array(
+        F.struct(b.alias("b"), F.lit(False).alias("ghost")),
+        F.when(F.col(t) - start <= reach_ms, F.struct((b - 1).alias("b"), F.lit(True).alias("ghost"))),
+        F.when(start + F.lit(width) - F.col(t) <= reach_ms,
+               F.struct((b + 1).alias("b"), F.lit(True).alias("ghost"))))
+    spread = df.withColumn("_h", F.explode(F.filter(homes, lambda h: h.isNotNull())))
+    spread = spread.withColumn("_b", F.col("_h.b")).withColumn("_ghost", F.col("_h.ghost")).drop("_h")
+    w = Window.partitionBy(key, "_b").orderBy(t, *(tiebreak or []))
+    prev, nxt = F.lag(t).over(w), F.lead(t).over(w)
+    out = (spread.withColumn("prev_t", F.when(F.col(t) - prev <= reach_ms, prev))
+                 .withColumn("next_t", F.when(nxt - F.col(t) <= reach_ms, nxt)))
+    return out.where(~F.col("_ghost")).drop("_b", "_ghost")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from replaywatch.functions import from_millis
 from replaywatch.operators import records as R
 from replaywatch.operators.asof import Lookup, nearest_events
-from replaywatch.operators.neighbours import with_neighbours
+from replaywatch.operators.neighbours import with_near_neighbours
 from replaywatch.schema import LOG_COLUMNS, REQUEST, RESPONSE
 
 DEFAULT_SLA_MS = 250
@@ -109,7 +109,7 @@ def retried_requests(log: DataFrame, window_ms: int = 2000) -> DataFrame:
     """Requests with another request of the key in [t - window, t]: the latest
     such time (a request at the same time counts, with gap 0)."""
     reqs = R.records(log, ["key", "ts"], action=REQUEST)
-    n = with_neighbours(reqs)
+    n = with_near_neighbours(reqs, window_ms)
     tie = (F.col("prev_t") == F.col("t")) | (F.col("next_t") == F.col("t"))
     prev = F.when(tie, F.col("t")).otherwise(F.col("prev_t"))
     n = n.withColumn("_prev", prev)

@@ -67,3 +67,21 @@ def requests(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
 def responses(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Distinct records with action exactly RESPONSE and a key."""
     return records(log, columns, action=RESPONSE)
+
+
+def requests_by_bucket(log: DataFrame, columns: list[str], bucket_ms: int) -> DataFrame:
+    """Distinct keyed requests with ``t`` and ``_jb = floor(t / bucket_ms)``,
+    hash-partitioned by (key, _jb).
+
+    Copies of a record share key and time, so removing them inside the
+    (key, _jb) partitioning is exact; a band join on (key, _jb) then reuses
+    that partitioning, and the wide request rows are shuffled once.
+    """
+    cols = list(dict.fromkeys([*columns, "key", "ts", *POSITION]))
+    df = (log.where(F.col("key").isNotNull() & (F.col("action") == REQUEST)).select(*cols)
+             .withColumn("t", millis("ts"))
+             .withColumn("_jb", F.floor(F.col("t") / F.lit(bucket_ms))))
+    df = df.repartition("key", "_jb")
+    if _has_map(df):
+        return df.dropDuplicates(["key", "_jb", *POSITION])
+    return df.distinct()

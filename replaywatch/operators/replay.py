@@ -46,7 +46,7 @@ def replay_pairs(requests: DataFrame, marks: DataFrame,
 def replay_requests(log: DataFrame, gap_ms: int = DEFAULT_GAP_MS,
                     window_ms: int = DEFAULT_WINDOW_MS) -> DataFrame:
     """Replay rows carrying the request's log columns, repeats kept."""
-    reqs = R.requests(log, LOG_COLUMNS)
+    reqs = R.requests_by_bucket(log, LOG_COLUMNS, 2 * window_ms)
     return replay_pairs(reqs, markers(log, gap_ms), window_ms).select(*LOG_COLUMNS)
 
 
@@ -71,7 +71,7 @@ def replay_once(log: DataFrame, gap_ms: int = DEFAULT_GAP_MS,
     A left-semi band join: a request is kept once however many markers it
     matches, so no later de-duplication of wide rows is needed.
     """
-    reqs = R.requests(log, LOG_COLUMNS)
+    reqs = R.requests_by_bucket(log, LOG_COLUMNS, 2 * window_ms)
     return band_join(reqs, markers(log, gap_ms), -window_ms, window_ms, how="left_semi",
                      right_t="mt").select(*LOG_COLUMNS)
 

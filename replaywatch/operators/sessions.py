@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from replaywatch.functions import from_millis
 from replaywatch.operators.neighbours import (
-    bucket_width, closes_session, opens_session, with_neighbours, with_session_start,
+    bucket_width, closes_session, opens_session, with_near_neighbours, with_session_start,
 )
 
 DEFAULT_GAP_MS = 250
@@ -41,8 +41,7 @@ def lone_records(recs: DataFrame, gap_ms: int = DEFAULT_GAP_MS,
     Such a record is a marker: the call it belongs to logged one record where
     two were expected. All columns of ``recs`` are kept.
     """
-    width = bucket_width(gap_ms, bucket_ms)
-    n = with_neighbours(recs, width)
+    n = with_near_neighbours(recs, gap_ms, bucket_width(gap_ms, bucket_ms))
     return n.where(opens_session(gap_ms) & closes_session(gap_ms)).drop("prev_t", "next_t")
 
 

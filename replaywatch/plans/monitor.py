@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from replaywatch.operators import records as R
 from replaywatch.operators.bandjoin import band_join
-from replaywatch.operators.neighbours import closes_session, opens_session, with_neighbours
+from replaywatch.operators.neighbours import closes_session, opens_session, with_near_neighbours
 from replaywatch.schema import LOG_COLUMNS
 from replaywatch.session import job_folder
 from replaywatch.sources.tables import read_log
@@ -33,7 +33,7 @@ def replay_with_taps(log: DataFrame, obs: dict, gap_ms: int = 250, window_ms: in
     """Replay rows of ``log``, with an observation registered in ``obs`` per stage."""
     narrow = _count(log.select("key", "ts", "topic", "partition", "offset"), "log_rows", obs)
     recs = _count(R.records(narrow.where(F.col("key").isNotNull()), ["key"]), "records", obs)
-    nb = with_neighbours(recs)
+    nb = with_near_neighbours(recs, gap_ms)
     opens, lone = opens_session(gap_ms), opens_session(gap_ms) & closes_session(gap_ms)
     nb = _count(nb, "neighbours", obs, sessions=F.count(F.when(opens, 1)),
                 markers=F.count(F.when(lone, 1)))

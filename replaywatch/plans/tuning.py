@@ -1,6 +1,6 @@
 """Jobs that help choose parameters: gap sweeps, SLA search and distributions.
 
-They all reuse one pass of :func:`with_neighbours`: a record's gaps to its
+They all reuse one pass over each record's neighbours: a record's gaps to its
 neighbours decide, for every candidate gap at once, whether it opens a session
 or is alone in one, so sweeping many gaps costs one shuffle, not one per gap.
 """
@@ -14,7 +14,7 @@ from replaywatch.operators import pairing as PR
 from replaywatch.operators import records as R
 from replaywatch.operators import sessions as S
 from replaywatch.operators.bandjoin import band_join
-from replaywatch.operators.neighbours import with_neighbours
+from replaywatch.operators.neighbours import with_near_neighbours, with_neighbours
 from replaywatch.sources.tables import read_log
 
 NEVER = 1 << 62
@@ -35,7 +35,7 @@ def gap_sweep(spark: SparkSession, folder: str, gaps: list[int] | None = None,
     replayed requests, exactly as replay detection computes them."""
     gaps = gaps or list(range(50, 1001, 50))
     log = read_log(spark, folder)
-    nb = with_neighbours(R.records(log, ["key"]))
+    nb = with_near_neighbours(R.records(log, ["key"]), max(gaps))
     before = F.coalesce(F.col("t") - F.col("prev_t"), F.lit(NEVER))
     after = F.coalesce(F.col("next_t") - F.col("t"), F.lit(NEVER))
     nb = nb.withColumn("_open", before).withColumn("_iso", F.least(before, after))
