@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from replaywatch.operators._plan import with_join_keys_set
+
 DEFAULT_BUCKET_MS = 10_000
 
 
@@ -40,7 +42,7 @@ def nearest_events(df: DataFrame, lookups: list[Lookup], key: str = "key", t: st
     its later fields. Rows at the same time as an event see it. All lookups
     share one shuffle and one sort.
     """
-    df = df.withColumn("_b", F.floor(F.col(t) / F.lit(bucket_ms)))
+    df = with_join_keys_set(df.withColumn("_b", F.floor(F.col(t) / F.lit(bucket_ms))), [key, "_b"])
     w = Window.partitionBy(key, "_b").orderBy(t)
     by_b = Window.partitionBy(key).orderBy("_b")
     per_bucket, carried, finals = [], [], []

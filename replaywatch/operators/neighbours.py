@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from replaywatch.operators._plan import with_join_keys_set
+
 DEFAULT_BUCKET_MS = 10_000
 
 
@@ -37,7 +39,7 @@ def with_neighbours(df: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS, key: str
     """
     b = F.floor(F.col(t) / F.lit(bucket_ms))
     in_bucket = Window.partitionBy(key, "_b").orderBy(t, *(tiebreak or []))
-    df = (df.withColumn("_b", b)
+    df = (with_join_keys_set(df.withColumn("_b", b), [key, "_b"])
             .withColumn("prev_t", F.lag(t).over(in_bucket))
             .withColumn("next_t", F.lead(t).over(in_bucket)))
     per_key = Window.partitionBy(key).orderBy("_b")
@@ -70,7 +72,7 @@ def isolation(t: str = "t") -> F.Column:
 
 
 def with_session_start(df: DataFrame, gap_ms: int, bucket_ms: int | None = None,
-                       key: str = "key", t: str = "t") -> DataFrame:
+                       key: str = "key", t: str = "t", dedupe: bool = False) -> DataFrame:
     """Add ``session_start``: the time of the first record of the record's session.
 
     Sessions split wherever consecutive times of a key differ by more than
@@ -78,9 +80,9 @@ def with_session_start(df: DataFrame, gap_ms: int, bucket_ms: int | None = None,
     record; within a bucket that is a running maximum, and records before the
     bucket's first opening inherit the last opening of earlier buckets.
     """
-    width = bucket_width(gap_ms, bucket_ms)
-    df = with_near_neighbours(df, gap_ms, width, key, t).withColumn(
-        "_b", F.floor(F.col(t) / F.lit(width)))
+    width = max(bucket_width(gap_ms, bucket_ms), gap_ms + 1)
+    df = with_near_neighbours(df, gap_ms, width, key, t, dedupe=dedupe, keep_bucket=True)
+    df = with_join_keys_set(df, [key, "_b"])
     df = df.withColumn("_open_t", F.when(opens_session(gap_ms, t), F.col(t)))
     upto = (Window.partitionBy(key, "_b").orderBy(t)
             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
@@ -95,7 +97,8 @@ def with_session_start(df: DataFrame, gap_ms: int, bucket_ms: int | None = None,
 
 def with_near_neighbours(df: DataFrame, reach_ms: int, bucket_ms: int | None = None,
                          key: str = "key", t: str = "t",
-                         tiebreak: list[str] | None = None) -> DataFrame:
+                         tiebreak: list[str] | None = None, dedupe: bool = False,
+                         keep_bucket: bool = False) -> DataFrame:
     """Add ``prev_t`` and ``next_t`` where they lie within ``reach_ms`` of the
     record; null when the neighbour is farther away or absent.
 
@@ -105,6 +108,11 @@ def with_near_neighbours(df: DataFrame, reach_ms: int, bucket_ms: int | None = N
     that bucket's edge, so one window over (key, bucket) sees every neighbour
     that can matter. Ghosts are a share of about ``2 * reach_ms / bucket_ms``
     of the rows and are dropped after the window.
+
+    With ``dedupe`` identical rows (redelivered copies, which share key and
+    time) are removed inside the (key, bucket) partitioning, saving a shuffle;
+    the rows must then hold no map column. ``keep_bucket`` keeps the bucket
+    as ``_b`` so later steps on (key, _b) reuse the partitioning.
     """
     # A neighbour within reach must lie at most one bucket away.
     width = max(int(bucket_ms or bucket_width(reach_ms)), reach_ms + 1)
@@ -115,10 +123,14 @@ def with_near_neighbours(df: DataFrame, reach_ms: int, bucket_ms: int | None = N
         F.when(F.col(t) - start <= reach_ms, F.struct((b - 1).alias("b"), F.lit(True).alias("ghost"))),
         F.when(start + F.lit(width) - F.col(t) <= reach_ms,
                F.struct((b + 1).alias("b"), F.lit(True).alias("ghost"))))
-    spread = df.withColumn("_h", F.explode(F.filter(homes, lambda h: h.isNotNull())))
+    spread = df.withColumn("_h", F.explode(F.array_compact(homes)))
     spread = spread.withColumn("_b", F.col("_h.b")).withColumn("_ghost", F.col("_h.ghost")).drop("_h")
+    spread = with_join_keys_set(spread, [key, "_b"])
+    if dedupe:
+        spread = spread.repartition(key, "_b").distinct()
     w = Window.partitionBy(key, "_b").orderBy(t, *(tiebreak or []))
     prev, nxt = F.lag(t).over(w), F.lead(t).over(w)
     out = (spread.withColumn("prev_t", F.when(F.col(t) - prev <= reach_ms, prev))
                  .withColumn("next_t", F.when(nxt - F.col(t) <= reach_ms, nxt)))
-    return out.where(~F.col("_ghost")).drop("_b", "_ghost")
+    out = out.where(~F.col("_ghost")).drop("_ghost")
+    return out if keep_bucket else out.drop("_b")

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from replaywatch.operators._plan import with_join_keys_set
+
 
 def number_rows(df: DataFrame, group: list[str], order: list, bucket: Column,
                 out: str = "n") -> DataFrame:
@@ -20,7 +22,7 @@ def number_rows(df: DataFrame, group: list[str], order: list, bucket: Column,
     example a coarse function of the first order column); it only decides
     how the work is split.
     """
-    df = df.withColumn("_nb", bucket)
+    df = with_join_keys_set(df.withColumn("_nb", bucket), [*group, "_nb"])
     inside = Window.partitionBy(*group, "_nb").orderBy(*order)
     before = Window.partitionBy(*group).orderBy("_nb").rowsBetween(Window.unboundedPreceding, -1)
     df = df.withColumn("_in", F.row_number().over(inside) - 1)

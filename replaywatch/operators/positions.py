@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from replaywatch.operators._plan import with_join_keys_set
+
 PART = ["topic", "partition"]
 
 
@@ -48,7 +50,8 @@ def with_lateness(recs: DataFrame, bucket_offsets: int = 100_000) -> DataFrame:
     Running maximum inside offset buckets, plus the maximum of all earlier
     buckets of the partition carried over from a small per-bucket table.
     """
-    df = recs.withColumn("_ob", F.floor(F.col("offset") / F.lit(bucket_offsets)))
+    df = with_join_keys_set(recs.withColumn("_ob", F.floor(F.col("offset") / F.lit(bucket_offsets))),
+                            ["topic", "partition", "_ob"])
     inside = (Window.partitionBy("topic", "partition", "_ob").orderBy("offset")
               .rowsBetween(Window.unboundedPreceding, -1))
     before = (Window.partitionBy("topic", "partition").orderBy("_ob")

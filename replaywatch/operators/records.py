@@ -34,12 +34,14 @@ def distinct_positions(df: DataFrame) -> DataFrame:
 
 
 def records(log: DataFrame, columns: list[str] | None = None, keep_null_keys: bool = False,
-            action: str | None = None) -> DataFrame:
+            action: str | None = None, dedupe: bool = True) -> DataFrame:
     """Distinct log records with ``t``, the record time in whole milliseconds.
 
     ``columns`` picks the log columns to keep (position columns are always
     kept), so that the parquet scan reads only those. Null keys are dropped
-    unless ``keep_null_keys``; ``action`` keeps one action only.
+    unless ``keep_null_keys``; ``action`` keeps one action only. With
+    ``dedupe=False`` copies are kept, for operators that remove them inside
+    their own partitioning.
     """
     cols = list(columns) if columns is not None else list(log.columns)
     for c in ["ts", *POSITION]:
@@ -50,7 +52,9 @@ def records(log: DataFrame, columns: list[str] | None = None, keep_null_keys: bo
         df = df.where(F.col("key").isNotNull())
     if action is not None:
         df = df.where(F.col("action") == action)
-    df = distinct_positions(df.select(*cols))
+    df = df.select(*cols)
+    if dedupe:
+        df = distinct_positions(df)
     return df.withColumn("t", millis("ts"))
 
 

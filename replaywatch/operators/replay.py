@@ -26,7 +26,7 @@ def markers(log: DataFrame, gap_ms: int = DEFAULT_GAP_MS, detail: bool = False)
     """Markers as join input: key and ``mt`` (marker time in ms); with
     ``detail`` also the lone record's action and position."""
     cols = ["key", "action"] if detail else ["key"]
-    lone = lone_records(R.records(log, cols), gap_ms)
+    lone = lone_records(R.records(log, cols, dedupe=False), gap_ms, dedupe=True)
     if detail:
         return lone.select("key", F.col("t").alias("mt"), F.col("action").alias("marker_action"),
                            F.col("partition").alias("marker_partition"),
@@ -43,11 +43,25 @@ def replay_pairs(requests: DataFrame, marks: DataFrame,
     return band_join(requests, marks, -window_ms, window_ms, right_t="mt")
 
 
+def _request_rows(log: DataFrame) -> DataFrame:
+    """Keyed requests with all log columns and ``t``, redelivered copies kept.
+
+    The replay joins take requests as they are and remove copies from their
+    (much smaller) output instead, so the wide request rows are neither
+    sorted nor shuffled just to drop copies.
+    """
+    return R.records(log, LOG_COLUMNS, action=REQUEST, dedupe=False)
+
+
 def replay_requests(log: DataFrame, gap_ms: int = DEFAULT_GAP_MS,
                     window_ms: int = DEFAULT_WINDOW_MS) -> DataFrame:
-    """Replay rows carrying the request's log columns, repeats kept."""
-    reqs = R.requests_by_bucket(log, LOG_COLUMNS, 2 * window_ms)
-    return replay_pairs(reqs, markers(log, gap_ms), window_ms).select(*LOG_COLUMNS)
+    """Replay rows carrying the request's log columns, repeats kept.
+
+    A request matching two markers gives two rows; copies of one delivered
+    request give one, since a (request position, marker time) pair is unique.
+    """
+    pairs = replay_pairs(_request_rows(log), markers(log, gap_ms), window_ms)
+    return pairs.dropDuplicates([*R.POSITION, "mt"]).select(*LOG_COLUMNS)
 
 
 def replay_requests_reversed(log: DataFrame, gap_ms: int = DEFAULT_GAP_MS,
@@ -58,22 +72,22 @@ def replay_requests_reversed(log: DataFrame, gap_ms: int = DEFAULT_GAP_MS,
     bucketed by their time; the multiset of rows equals
     :func:`replay_requests`.
     """
-    reqs = R.requests(log, LOG_COLUMNS).withColumnRenamed("t", "rt")
+    reqs = _request_rows(log).withColumnRenamed("t", "rt")
     marks = markers(log, gap_ms).withColumnRenamed("mt", "t")
-    return (band_join(marks, reqs, -window_ms, window_ms, right_t="rt", copy_side="left")
-            .select(*LOG_COLUMNS))
+    pairs = band_join(marks, reqs, -window_ms, window_ms, right_t="rt", copy_side="left")
+    return pairs.dropDuplicates([*R.POSITION, "t"]).select(*LOG_COLUMNS)
 
 
 def replay_once(log: DataFrame, gap_ms: int = DEFAULT_GAP_MS,
                 window_ms: int = DEFAULT_WINDOW_MS) -> DataFrame:
     """Each request with at least one marker in the window, listed once.
 
-    A left-semi band join: a request is kept once however many markers it
-    matches, so no later de-duplication of wide rows is needed.
+    A left-semi band join keeps a request once however many markers it
+    matches; copies of a delivered request are removed from that output.
     """
-    reqs = R.requests_by_bucket(log, LOG_COLUMNS, 2 * window_ms)
-    return band_join(reqs, markers(log, gap_ms), -window_ms, window_ms, how="left_semi",
-                     right_t="mt").select(*LOG_COLUMNS)
+    kept = band_join(_request_rows(log), markers(log, gap_ms), -window_ms, window_ms,
+                     how="left_semi", right_t="mt")
+    return kept.dropDuplicates(R.POSITION).select(*LOG_COLUMNS)
 
 
 def replay_with_markers(log: DataFrame, gap_ms: int = DEFAULT_GAP_MS,

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from replaywatch.functions import from_millis
+from replaywatch.operators._plan import with_join_keys_set
 from replaywatch.operators.neighbours import (
     bucket_width, closes_session, opens_session, with_near_neighbours, with_session_start,
 )
@@ -19,15 +20,18 @@ DEFAULT_GAP_MS = 250
 
 
 def session_counts(recs: DataFrame, gap_ms: int = DEFAULT_GAP_MS,
-                   bucket_ms: int | None = None) -> DataFrame:
+                   bucket_ms: int | None = None, dedupe: bool = False) -> DataFrame:
     """One row per session: key, session_start, session_end (times of its first
     and last record) and n, its number of records, whatever their action.
 
     ``recs`` holds distinct keyed records with ``key`` and ``t``. The final
     grouping on (key, session_start) is combined map-side, so a long session
-    of a busy key costs one row per task before the shuffle.
+    of a busy key costs one row per task before the shuffle. With ``dedupe``,
+    ``recs`` may still hold redelivered copies (with their position columns);
+    they are removed inside the bucketing.
     """
-    s = with_session_start(recs.select("key", "t"), gap_ms, bucket_ms)
+    cols = ["key", "t", "topic", "partition", "offset"] if dedupe else ["key", "t"]
+    s = with_session_start(recs.select(*cols), gap_ms, bucket_ms, dedupe=dedupe)
     return (s.groupBy("key", "session_start")
              .agg(F.max("t").alias("_end"), F.count(F.lit(1)).alias("n"))
              .select("key", from_millis("session_start").alias("session_start"),
@@ -35,20 +39,22 @@ def session_counts(recs: DataFrame, gap_ms: int = DEFAULT_GAP_MS,
 
 
 def lone_records(recs: DataFrame, gap_ms: int = DEFAULT_GAP_MS,
-                 bucket_ms: int | None = None) -> DataFrame:
+                 bucket_ms: int | None = None, dedupe: bool = False) -> DataFrame:
     """Records alone in their session: no other record of the key within the gap.
 
     Such a record is a marker: the call it belongs to logged one record where
-    two were expected. All columns of ``recs`` are kept.
+    two were expected. All columns of ``recs`` are kept. With ``dedupe``,
+    redelivered copies in ``recs`` are removed inside the bucketing.
     """
-    n = with_near_neighbours(recs, gap_ms, bucket_width(gap_ms, bucket_ms))
+    n = with_near_neighbours(recs, gap_ms, bucket_width(gap_ms, bucket_ms), dedupe=dedupe)
     return n.where(opens_session(gap_ms) & closes_session(gap_ms)).drop("prev_t", "next_t")
 
 
 def missing_responses(recs: DataFrame, gap_ms: int = DEFAULT_GAP_MS,
                       bucket_ms: int | None = None) -> DataFrame:
     """The marker stream: key, marker_ts (the lone record's time) and n = 1."""
-    return lone_records(recs.select("key", "t"), gap_ms, bucket_ms).select(
+    narrow = recs.select("key", "t", "topic", "partition", "offset")
+    return lone_records(narrow, gap_ms, bucket_ms, dedupe=True).select(
         "key", from_millis("t").alias("marker_ts"), F.lit(1).cast("long").alias("n"))
 
 
@@ -64,7 +70,7 @@ def merge_intervals(df: DataFrame, gap_ms: int, start: str = "s", end: str = "e"
     carried across buckets, so no task holds a whole key.
     """
     width = bucket_width(gap_ms, bucket_ms)
-    df = df.withColumn("_b", F.floor(F.col(start) / F.lit(width)))
+    df = with_join_keys_set(df.withColumn("_b", F.floor(F.col(start) / F.lit(width))), [key, "_b"])
     order = Window.partitionBy(key, "_b").orderBy(start, end)
     by_bucket = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     df = df.withColumn("_reach_in", F.max(end).over(

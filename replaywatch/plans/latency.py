@@ -86,13 +86,17 @@ def latency_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000)
                        F.col("_q")[2].alias("p99")))
 
 
-def top_per_group(df: DataFrame, group: str, order: list, k: int, salts: int = 64) -> DataFrame:
+def top_per_group(df: DataFrame, group: str, order: list, k: int,
+                  salts: int | None = None) -> DataFrame:
     """The first ``k`` rows of each group in ``order``, with ``rank`` from 1.
 
     Exact two-phase top-k: rows are first ranked within (group, salt) and cut
-    to k, so a group holding most rows is spread over ``salts`` tasks; the
-    final ranking sees at most ``k * salts`` rows per group.
+    to k, so a group holding most rows is spread over ``salts`` tasks (by
+    default as many as the session's shuffle partitions); the final ranking
+    sees at most ``k * salts`` rows per group.
     """
+    if salts is None:
+        salts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     salt = F.pmod(F.xxhash64(*[c for c in df.columns]), F.lit(salts))
     pre = df.withColumn("_salt", salt)
     w1 = Window.partitionBy(group, "_salt").orderBy(*order)

@@ -34,12 +34,12 @@ def replay_with_markers(spark: SparkSession, folder: str) -> DataFrame:
 
 def session_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per-key sessions at a 250 ms gap with their record counts."""
-    return S.session_counts(R.records(read_log(spark, folder), ["key"]))
+    return S.session_counts(R.records(read_log(spark, folder), ["key"], dedupe=False), dedupe=True)
 
 
 def missing_responses(spark: SparkSession, folder: str) -> DataFrame:
     """One-record sessions (markers): key, marker_ts, n = 1."""
-    return S.missing_responses(R.records(read_log(spark, folder), ["key"]))
+    return S.missing_responses(R.records(read_log(spark, folder), ["key"], dedupe=False))
 
 
 def long_sessions(spark: SparkSession, folder: str, gap_ms: int = 250) -> DataFrame:
