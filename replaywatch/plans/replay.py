@@ -55,3 +55,27 @@ def long_sessions(spark: SparkSession, folder: str, gap_ms: int = 250) -> DataFr
              .select("key", F.timestamp_millis("session_start").alias("session_start"),
                      F.timestamp_millis("_end").alias("session_end"), "n",
                      (F.col("_end") - F.col("session_start")).alias("duration_ms"), "requests"))
+
+
+def log_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The keyed log as stored, read with its declared schema."""
+    return read_log(spark, folder)
+
+
+def assign_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Each log record with ``record_time``, its time truncated to
+    milliseconds: the time sessions and joins use."""
+    return read_log(spark, folder).withColumn("record_time", F.date_trunc("millisecond", "ts"))
+
+
+def filter_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Log records whose action is exactly REQUEST (case-sensitive)."""
+    return read_log(spark, folder).where(F.col("action") == "REQUEST")
+
+
+def session_rekey(spark: SparkSession, folder: str) -> DataFrame:
+    """The session table re-keyed by the plain correlation key: one row per
+    session with key, the time of its last record and its count; a key can
+    appear several times."""
+    s = S.session_counts(R.records(read_log(spark, folder), ["key"], dedupe=False), dedupe=True)
+    return s.select("key", F.col("session_end").alias("session_time"), "n")
