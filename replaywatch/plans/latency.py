@@ -135,3 +135,20 @@ def daily_sla_report(spark: SparkSession, folder: str) -> DataFrame:
                   F.count(F.when(replayed, 1)).alias("replayed_requests"),
                   F.count(F.when((F.col("_o") == "unanswered") & ~replayed, 1)).alias("missed"),
                   F.count(F.when((F.col("_o") == "answered") & replayed, 1)).alias("needless")))
+
+
+def needless_replays_by_path_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Per request path and hour: replay rows and replayed requests, and how
+    many of them concern requests answered within the SLA, i.e. replays the
+    session rule triggers although the call succeeded in time."""
+    log = read_log(spark, folder)
+    pairs = RP.request_marker_pairs(log, request_columns=["key", "url"])
+    per_req = pairs.groupBy("url", *R.POSITION, "t").agg(F.count(F.lit(1)).alias("rows"))
+    lat = PR.call_latency(log, HORIZON_MS).select(*R.POSITION, "latency_ms")
+    j = per_req.join(lat, R.POSITION, "left")
+    answered = F.col("latency_ms").isNotNull() & (F.col("latency_ms") <= SLA_MS)
+    g = (j.groupBy("url", F.date_trunc("hour", F.timestamp_millis("t")).alias("hour"))
+          .agg(F.sum("rows").alias("replay_rows"), F.count(F.lit(1)).alias("replayed_requests"),
+               F.coalesce(F.sum(F.when(answered, F.col("rows"))), F.lit(0)).alias("needless_rows"),
+               F.count(F.when(answered, 1)).alias("needless_requests")))
+    return g.withColumn("needless_share", F.col("needless_rows") / F.col("replay_rows"))
