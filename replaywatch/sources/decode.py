@@ -94,9 +94,14 @@ def decode(raw: DataFrame, ts: str = "timestamp") -> tuple[DataFrame, DataFrame]
     ``error``, the defect class. Works on batch and streaming frames alike.
     """
     checked = with_defect(raw)
-    good = checked.where(F.col("defect") == VALID).select(*decoded_columns(ts))
-    bad = checked.where(F.col("defect") != VALID).select(
-        "key", "value", "topic", "partition", "offset", F.col("defect").alias("error"))
+    # Rows are kept or dropped by a generator over a zero- or one-element
+    # array rather than by a filter: a filter would be pushed below the
+    # projection and the JSON parse repeated for every decoded column.
+    valid = F.col("defect") == VALID
+    good = checked.select(F.inline(F.array_compact(F.array(
+        F.when(valid, F.struct(*decoded_columns(ts)))))))
+    bad = checked.select(F.inline(F.array_compact(F.array(F.when(~valid, F.struct(
+        "key", "value", "topic", "partition", "offset", F.col("defect").alias("error")))))))
     return good, bad
 
 
