@@ -30,21 +30,27 @@ def _response_struct():
         F.col("status").alias("status")))
 
 
-def with_next_response(log: DataFrame, request_columns: list[str]) -> DataFrame:
+def with_next_response(log: DataFrame, request_columns: list[str],
+                       wide: bool = False) -> DataFrame:
     """Distinct keyed requests with ``resp``: the earliest response of the key
     at or after the request (ties broken by lowest partition, then offset).
 
     Requests keep ``request_columns``; responses travel in a narrow form (key,
-    time, status, position) and are dropped after the lookup.
+    time, status, position) and are dropped after the lookup. Redelivered
+    responses cannot change the earliest one, so they are not removed. With
+    ``wide`` (payload columns kept) request copies are removed from the result
+    rather than before the lookup, so the wide rows are shuffled once.
     """
     cols = list(dict.fromkeys(["key", "action", "status", *request_columns]))
-    reqs = R.records(log, cols, action=REQUEST)
-    resp = R.records(log, ["key", "action", "status"], action=RESPONSE)
+    reqs = R.records(log, cols, action=REQUEST, dedupe=not wide)
+    resp = R.records(log, ["key", "action", "status"], action=RESPONSE, dedupe=False)
     resp = resp.select(*[F.col(c) if c in resp.columns
                          else F.lit(None).cast(reqs.schema[c].dataType).alias(c)
                          for c in reqs.columns])
     out = nearest_events(reqs.unionByName(resp), [Lookup("resp", _response_struct(), "next")])
     out = out.where(_is(REQUEST))
+    if wide:
+        out = out.dropDuplicates(R.POSITION)
     return out.drop(*[c for c in ("action", "status") if c not in request_columns])
 
 
@@ -66,7 +72,7 @@ def unanswered_requests(log: DataFrame, sla_ms: int = DEFAULT_SLA_MS,
                         columns: list[str] | None = None) -> DataFrame:
     """Requests with no response of the key in [request time, + sla_ms]."""
     cols = columns or LOG_COLUMNS
-    r = with_next_response(log, cols)
+    r = with_next_response(log, cols, wide=True)
     answered = F.col("resp").isNotNull() & (F.col("resp.t") - F.col("t") <= F.lit(sla_ms))
     return r.where(~answered).select(*cols)
 
