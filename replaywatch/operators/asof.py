@@ -33,28 +33,37 @@ class Lookup:
 
 
 def nearest_events(df: DataFrame, lookups: list[Lookup], key: str = "key", t: str = "t",
-                   bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+                   bucket_ms: int = DEFAULT_BUCKET_MS, dedupe: bool = False) -> DataFrame:
     """Add one column per lookup: the nearest event value at or after (``next``)
     or at or before (``prev``) the row's time, among rows of the same key.
 
     Values are compared as a whole, so a struct whose first field is the time
     gives the earliest following (latest preceding) event and breaks ties by
     its later fields. Rows at the same time as an event see it. All lookups
-    share one shuffle and one sort.
+    share one shuffle and one sort. With ``dedupe`` identical rows (redelivered
+    copies share key and time) are removed inside the (key, bucket)
+    partitioning; the rows must then hold no map column.
     """
     df = with_join_keys_set(df.withColumn("_b", F.floor(F.col(t) / F.lit(bucket_ms))), [key, "_b"])
-    w = Window.partitionBy(key, "_b").orderBy(t)
-    by_b = Window.partitionBy(key).orderBy("_b")
+    if dedupe:
+        df = df.repartition(key, "_b").distinct()
+    # Both directions use frames that end at the current row, which Spark
+    # evaluates incrementally; "next" runs over the rows in descending time.
+    # A frame running to the end of the partition would be re-aggregated for
+    # every row, quadratic in the size of a busy key's bucket.
+    up = Window.partitionBy(key, "_b").orderBy(F.col(t).asc())
+    down = Window.partitionBy(key, "_b").orderBy(F.col(t).desc())
+    b_up = Window.partitionBy(key).orderBy(F.col("_b").asc())
+    b_down = Window.partitionBy(key).orderBy(F.col("_b").desc())
     per_bucket, carried, finals = [], [], []
     for i, lk in enumerate(lookups):
         if lk.direction not in ("next", "prev"):
             raise ValueError("direction must be 'next' or 'prev'")
         agg = F.min if lk.direction == "next" else F.max
-        frame = (w.rangeBetween(Window.currentRow, Window.unboundedFollowing)
-                 if lk.direction == "next"
-                 else w.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-        others = (by_b.rowsBetween(1, Window.unboundedFollowing) if lk.direction == "next"
-                  else by_b.rowsBetween(Window.unboundedPreceding, -1))
+        frame = (down if lk.direction == "next" else up).rangeBetween(
+            Window.unboundedPreceding, Window.currentRow)
+        others = (b_down if lk.direction == "next" else b_up).rowsBetween(
+            Window.unboundedPreceding, -1)
         df = df.withColumn(f"_ev{i}", lk.event).withColumn(f"_in{i}", agg(f"_ev{i}").over(frame))
         per_bucket.append(agg(f"_ev{i}").alias(f"_bev{i}"))
         carried.append(agg(f"_bev{i}").over(others).alias(f"_carry{i}"))

@@ -42,12 +42,13 @@ def with_next_response(log: DataFrame, request_columns: list[str],
     rather than before the lookup, so the wide rows are shuffled once.
     """
     cols = list(dict.fromkeys(["key", "action", "status", *request_columns]))
-    reqs = R.records(log, cols, action=REQUEST, dedupe=not wide)
+    reqs = R.records(log, cols, action=REQUEST, dedupe=False)
     resp = R.records(log, ["key", "action", "status"], action=RESPONSE, dedupe=False)
     resp = resp.select(*[F.col(c) if c in resp.columns
                          else F.lit(None).cast(reqs.schema[c].dataType).alias(c)
                          for c in reqs.columns])
-    out = nearest_events(reqs.unionByName(resp), [Lookup("resp", _response_struct(), "next")])
+    out = nearest_events(reqs.unionByName(resp), [Lookup("resp", _response_struct(), "next")],
+                         dedupe=not wide)
     out = out.where(_is(REQUEST))
     if wide:
         out = out.dropDuplicates(R.POSITION)
@@ -81,10 +82,10 @@ def _with_request_neighbours(log: DataFrame, columns: list[str]) -> DataFrame:
     """Distinct keyed responses with ``req_before`` / ``req_after``: the latest
     request time at or before and the earliest at or after."""
     cols = list(dict.fromkeys(["key", "action", *columns]))
-    recs = R.records(log, cols)
+    recs = R.records(log, cols, dedupe=False)
     req_t = F.when(_is(REQUEST), F.col("t"))
     out = nearest_events(recs, [Lookup("req_before", req_t, "prev"),
-                                Lookup("req_after", req_t, "next")])
+                                Lookup("req_after", req_t, "next")], dedupe=True)
     return out.where(_is(RESPONSE))
 
 
