@@ -111,7 +111,8 @@ def request_marker_pairs(log: DataFrame, gap_ms: int = DEFAULT_GAP_MS,
     """Replay pairs over narrow request columns (default key, url, t and
     position), for reports that only count them."""
     cols = request_columns or ["key", "url"]
-    return replay_pairs(R.requests(log, cols), markers(log, gap_ms), window_ms)
+    reqs = R.requests_by_bucket(log, cols, 2 * window_ms)
+    return replay_pairs(reqs, markers(log, gap_ms), window_ms)
 
 
 __all__ = [

@@ -35,7 +35,7 @@ def gap_sweep(spark: SparkSession, folder: str, gaps: list[int] | None = None,
     replayed requests, exactly as replay detection computes them."""
     gaps = gaps or list(range(50, 1001, 50))
     log = read_log(spark, folder)
-    nb = with_near_neighbours(R.records(log, ["key"]), max(gaps))
+    nb = with_near_neighbours(R.records(log, ["key"], dedupe=False), max(gaps), dedupe=True)
     before = F.coalesce(F.col("t") - F.col("prev_t"), F.lit(NEVER))
     after = F.coalesce(F.col("next_t") - F.col("t"), F.lit(NEVER))
     nb = nb.withColumn("_open", before).withColumn("_iso", F.least(before, after))
@@ -43,7 +43,8 @@ def gap_sweep(spark: SparkSession, folder: str, gaps: list[int] | None = None,
                     *[F.count(F.when(F.col("_iso") > g, 1)).alias(f"markers_{g}") for g in gaps])
     cands = nb.where(F.col("_iso") > min(gaps)).select("key", F.col("t").alias("mt"),
                                                        F.col("_iso").alias("iso"))
-    pairs = band_join(R.requests(log, ["key"]), cands, -window_ms, window_ms, right_t="mt")
+    reqs = R.requests_by_bucket(log, ["key"], 2 * window_ms)
+    pairs = band_join(reqs, cands, -window_ms, window_ms, right_t="mt")
     rows = pairs.agg(*[F.count(F.when(F.col("iso") > g, 1)).alias(f"replay_rows_{g}") for g in gaps])
     per_req = pairs.groupBy(*R.POSITION).agg(F.max("iso").alias("iso"))
     reqs = per_req.agg(*[F.count(F.when(F.col("iso") > g, 1)).alias(f"replayed_requests_{g}")
