@@ -8,7 +8,7 @@ feeds. Around that core it offers ingest and export of raw topic records,
 latency pairing, SLA reports, log audits and Structured Streaming jobs.
 
 All work is expressed with DataFrame operations so that Catalyst plans it and
-the executors run it; nothing passes through the driver.
+the executors run it; no table is collected to the Spark driver.
 """
 
 __version__ = "0.1.0"

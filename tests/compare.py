@@ -1,4 +1,4 @@
-"""Helpers to compare Spark results with reference SQL run in DuckDB, as multisets."""
+"""Helpers to compare Spark results with SQL statements run in DuckDB, as multisets."""
 
 from __future__ import annotations
 
