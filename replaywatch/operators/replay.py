@@ -94,7 +94,7 @@ def replay_with_markers(log: DataFrame, gap_ms: int = DEFAULT_GAP_MS,
                         window_ms: int = DEFAULT_WINDOW_MS) -> DataFrame:
     """Each replay pair with the marker that caused it: its time, the action of
     its lone record, that record's position, and whether it is the request."""
-    reqs = R.requests(log, ["key", "ts"])
+    reqs = R.requests_by_bucket(log, ["key", "ts"], 2 * window_ms)
     marks = markers(log, gap_ms, detail=True)
     pairs = replay_pairs(reqs, marks, window_ms)
     self_match = ((F.col("marker_topic") == F.col("topic"))
@@ -113,9 +113,3 @@ def request_marker_pairs(log: DataFrame, gap_ms: int = DEFAULT_GAP_MS,
     cols = request_columns or ["key", "url"]
     reqs = R.requests_by_bucket(log, cols, 2 * window_ms)
     return replay_pairs(reqs, markers(log, gap_ms), window_ms)
-
-
-__all__ = [
-    "DEFAULT_WINDOW_MS", "REQUEST", "markers", "replay_pairs", "replay_requests",
-    "replay_requests_reversed", "replay_once", "replay_with_markers", "request_marker_pairs",
-]

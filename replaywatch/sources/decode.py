@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from replaywatch.schema import ACTIONS, LOG_COLUMNS
+from replaywatch.schema import ACTIONS
 
 # Defect classes, in the order they are tested; the first that applies wins.
 DEFECTS = ("null_value", "not_json", "missing_field", "bad_action", "bad_type")
@@ -103,7 +103,3 @@ def decode(raw: DataFrame, ts: str = "timestamp") -> tuple[DataFrame, DataFrame]
     bad = checked.select(F.inline(F.array_compact(F.array(F.when(~valid, F.struct(
         "key", "value", "topic", "partition", "offset", F.col("defect").alias("error")))))))
     return good, bad
-
-
-__all__ = ["DEFECTS", "LOG_COLUMNS", "VALID", "decode", "decoded_columns", "raw_positions",
-           "with_defect"]

@@ -62,5 +62,3 @@ def audit_stream(log: DataFrame) -> DataFrame:
     """
     return audit_feed(log)
 
-
-__all__ = ["audit_stream", "replay_from_raw_stream", "start_ingest"]
