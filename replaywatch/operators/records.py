@@ -34,17 +34,18 @@ def distinct_positions(df: DataFrame) -> DataFrame:
 
 
 def records(log: DataFrame, columns: list[str] | None = None, keep_null_keys: bool = False,
-            action: str | None = None, dedupe: bool = True) -> DataFrame:
+            action: str | None = None, dedupe: bool = True, with_time: bool = True) -> DataFrame:
     """Distinct log records with ``t``, the record time in whole milliseconds.
 
     ``columns`` picks the log columns to keep (position columns are always
     kept), so that the parquet scan reads only those. Null keys are dropped
     unless ``keep_null_keys``; ``action`` keeps one action only. With
     ``dedupe=False`` copies are kept, for operators that remove them inside
-    their own partitioning.
+    their own partitioning. ``with_time=False`` leaves out ``ts`` and ``t``
+    (unless asked for in ``columns``) for jobs that only count records.
     """
     cols = list(columns) if columns is not None else list(log.columns)
-    for c in ["ts", *POSITION]:
+    for c in (["ts"] if with_time else []) + POSITION:
         if c not in cols:
             cols.append(c)
     df = log
@@ -55,7 +56,7 @@ def records(log: DataFrame, columns: list[str] | None = None, keep_null_keys: bo
     df = df.select(*cols)
     if dedupe:
         df = distinct_positions(df)
-    return df.withColumn("t", millis("ts"))
+    return df.withColumn("t", millis("ts")) if with_time else df
 
 
 def keyed_times(log: DataFrame) -> DataFrame:

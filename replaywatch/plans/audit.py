@@ -42,7 +42,7 @@ def watermark_sizing(spark: SparkSession, folder: str, accuracy: int = 10_000) -
 
 def key_partition_spread(spark: SparkSession, folder: str) -> DataFrame:
     """Keys written to more than one log partition."""
-    recs = R.records(read_log(spark, folder), ["key"])
+    recs = R.records(read_log(spark, folder), ["key"], with_time=False)
     g = recs.groupBy("key").agg(
         F.count_distinct("topic", "partition").alias("partitions"),
         F.count(F.lit(1)).alias("records"))
@@ -54,7 +54,7 @@ def hot_keys(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 
     The top-k is taken per task and merged; the total is a scalar subquery.
     """
-    counts = R.records(read_log(spark, folder), ["key"]).groupBy("key").agg(
+    counts = R.records(read_log(spark, folder), ["key"], with_time=False).groupBy("key").agg(
         F.count(F.lit(1)).alias("records"))
     total = counts.agg(F.sum("records")).scalar()
     top = counts.orderBy(F.col("records").desc(), F.col("key").asc()).limit(k)
@@ -95,7 +95,7 @@ def distinct_keys_per_hour(spark: SparkSession, folder: str, rsd: float = 0.01)
 def response_status_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Responses per path and status (null status its own group)."""
     recs = R.records(read_log(spark, folder), ["key", "url", "status", "action"],
-                     keep_null_keys=True, action=RESPONSE)
+                     keep_null_keys=True, action=RESPONSE, with_time=False)
     return recs.groupBy("url", "status").agg(F.count(F.lit(1)).alias("responses"))
 
 
