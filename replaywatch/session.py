@@ -10,10 +10,13 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session time (dates and hours are UTC),
 # adaptive execution for partition coalescing and skewed joins, and no web UI.
+# The coalescing floor is lowered so that small shuffles feeding CPU-heavy
+# window stages keep several tasks; with large partitions it has no effect.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.avro.functions import from_avro, to_avro
 
 # The log record as an Avro schema: five fields, the action an enum.
 LOG_RECORD_AVRO = json.dumps({
@@ -29,9 +31,6 @@ LOG_RECORD_AVRO = json.dumps({
 def avro_available(spark: SparkSession) -> bool:
     """Whether the session can run ``from_avro``/``to_avro`` (checked by
     analysing, not running, a query that uses them)."""
-    from pyspark.errors import AnalysisException
-    from pyspark.sql.avro.functions import to_avro
-
     try:
         spark.range(0).select(to_avro(F.lit(1))).schema
         return True
@@ -53,8 +52,6 @@ def decode_framed(raw: DataFrame, schema_id: int, avro_schema: str = LOG_RECORD_
     A value is rejected when it is null, shorter than the frame, has another
     magic byte or schema id, or does not decode with ``avro_schema``.
     """
-    from pyspark.sql.avro.functions import from_avro
-
     sid = framed_schema_id()
     body = F.expr("substring(value, 6)")
     rec = from_avro(body, avro_schema, {"mode": "PERMISSIVE"})
@@ -78,8 +75,6 @@ def decode_framed(raw: DataFrame, schema_id: int, avro_schema: str = LOG_RECORD_
 
 def encode_framed(log: DataFrame, schema_id: int, avro_schema: str = LOG_RECORD_AVRO) -> DataFrame:
     """Typed log records as key bytes and framed Avro values."""
-    from pyspark.sql.avro.functions import to_avro
-
     header = F.unhex(F.concat(F.lit("00"), F.lpad(F.hex(F.lit(schema_id)), 8, "0")))
     value = F.concat(header, to_avro(F.struct("url", "action", "headers", "body", "status"),
                                      avro_schema))
