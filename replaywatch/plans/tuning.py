@@ -20,13 +20,13 @@ from replaywatch.sources.tables import read_log
 NEVER = 1 << 62
 
 
-def _gaps_to_rows(one_row: DataFrame, metric: str, gaps: list[int]) -> DataFrame:
-    """Turn a one-row frame with a column ``<metric>_<g>`` per gap into rows
-    (gap_ms, metric, value)."""
+def _gaps_to_rows(one_row: DataFrame, metrics: list[str], gaps: list[int]) -> DataFrame:
+    """Turn a one-row frame with a column ``<metric>_<g>`` per metric and gap
+    into rows (gap_ms, metric, value)."""
     return one_row.select(F.explode(F.array(*[
-        F.struct(F.lit(g).cast("long").alias("gap_ms"), F.lit(metric).alias("metric"),
-                 F.col(f"{metric}_{g}").cast("long").alias("value")) for g in gaps])).alias("r")
-    ).select("r.*")
+        F.struct(F.lit(g).cast("long").alias("gap_ms"), F.lit(m).alias("metric"),
+                 F.col(f"{m}_{g}").cast("long").alias("value"))
+        for m in metrics for g in gaps])).alias("r")).select("r.*")
 
 
 def gap_sweep(spark: SparkSession, folder: str, gaps: list[int] | None = None,
@@ -45,13 +45,15 @@ def gap_sweep(spark: SparkSession, folder: str, gaps: list[int] | None = None,
                                                        F.col("_iso").alias("iso"))
     reqs = R.requests_by_bucket(log, ["key"], 2 * window_ms)
     pairs = band_join(reqs, cands, -window_ms, window_ms, right_t="mt")
-    rows = pairs.agg(*[F.count(F.when(F.col("iso") > g, 1)).alias(f"replay_rows_{g}") for g in gaps])
-    per_req = pairs.groupBy(*R.POSITION).agg(F.max("iso").alias("iso"))
-    reqs = per_req.agg(*[F.count(F.when(F.col("iso") > g, 1)).alias(f"replayed_requests_{g}")
-                         for g in gaps])
-    long = (_gaps_to_rows(counts, "sessions", gaps).unionByName(_gaps_to_rows(counts, "markers", gaps))
-            .unionByName(_gaps_to_rows(rows, "replay_rows", gaps))
-            .unionByName(_gaps_to_rows(reqs, "replayed_requests", gaps)))
+    # Per request: its pairs at each gap, then one pass over requests for both
+    # the pair totals and the requests with at least one pair.
+    per_req = pairs.groupBy(*R.POSITION).agg(
+        *[F.count(F.when(F.col("iso") > g, 1)).alias(f"p{g}") for g in gaps])
+    totals = per_req.agg(
+        *[F.sum(f"p{g}").alias(f"replay_rows_{g}") for g in gaps],
+        *[F.count(F.when(F.col(f"p{g}") > 0, 1)).alias(f"replayed_requests_{g}") for g in gaps])
+    long = (_gaps_to_rows(counts, ["sessions", "markers"], gaps)
+            .unionByName(_gaps_to_rows(totals, ["replay_rows", "replayed_requests"], gaps)))
     metrics = ["sessions", "markers", "replay_rows", "replayed_requests"]
     return long.groupBy("gap_ms").agg(*[
         F.max(F.when(F.col("metric") == m, F.col("value"))).alias(m) for m in metrics])
