@@ -9,4 +9,7 @@ from replaywatch.functions.columns import (
     render_value,
     request_path,
     response_body,
+    utc_date,
+    utc_hour,
+    utc_hour_of_day,
 )

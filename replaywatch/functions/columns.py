@@ -93,3 +93,24 @@ def render_value(url="url", action="action", headers="headers", body="body",
         F.lit(', "status": '), F.coalesce(st.cast("string"), F.lit("null")),
         F.lit("}"),
     )
+
+
+# Calendar buckets in UTC, computed from epoch time so that they do not depend
+# on the session time zone.
+_HOUR_S = 3600
+_DAY_S = 86400
+
+
+def utc_hour(ts) -> Column:
+    """The start of the UTC hour holding ``ts``."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(_col(ts)) / _HOUR_S) * _HOUR_S)
+
+
+def utc_date(ts) -> Column:
+    """The UTC date of ``ts``."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / _DAY_S).cast("int"))
+
+
+def utc_hour_of_day(ts) -> Column:
+    """The hour of the day (0-23) of ``ts`` in UTC."""
+    return F.pmod(F.floor(F.unix_seconds(_col(ts)) / _HOUR_S), F.lit(24)).cast("int")

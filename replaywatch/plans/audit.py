@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from replaywatch.functions import from_millis, process_prefix
+from replaywatch.functions import from_millis, process_prefix, utc_hour
 from replaywatch.operators import positions as PO
 from replaywatch.operators import records as R
 from replaywatch.operators import replay as RP
@@ -88,7 +88,7 @@ def key_reuse(spark: SparkSession, folder: str, idle_ms: int = 60_000) -> DataFr
 def distinct_keys_per_hour(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct keys per UTC hour (HyperLogLog++, ~1% error)."""
     log = read_log(spark, folder).where(F.col("key").isNotNull())
-    return (log.groupBy(F.date_trunc("hour", "ts").alias("hour"))
+    return (log.groupBy(utc_hour("ts").alias("hour"))
                .agg(F.approx_count_distinct("key", rsd).cast("double").alias("keys")))
 
 
@@ -103,7 +103,7 @@ def process_health(spark: SparkSession, folder: str) -> DataFrame:
     """Per serving process and hour: requests, responses and replay rows."""
     log = read_log(spark, folder)
     recs = R.records(log, ["key", "action"]).withColumn("prefix", process_prefix("key"))
-    hour = F.date_trunc("hour", from_millis("t")).alias("hour")
+    hour = utc_hour(from_millis("t")).alias("hour")
     counts = (recs.where(F.col("prefix").isNotNull()).groupBy("prefix", hour)
                   .agg(F.count(F.when(F.col("action") == REQUEST, 1)).alias("requests"),
                        F.count(F.when(F.col("action") == RESPONSE, 1)).alias("responses")))
@@ -120,7 +120,7 @@ def replay_by_path_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Replay rows per request path and hour, with distinct requests and keys."""
     pairs = RP.request_marker_pairs(read_log(spark, folder), request_columns=["key", "url"])
     per_req = pairs.groupBy("url", "key", *R.POSITION, "t").agg(F.count(F.lit(1)).alias("n"))
-    return (per_req.groupBy("url", F.date_trunc("hour", from_millis("t")).alias("hour"))
+    return (per_req.groupBy("url", utc_hour(from_millis("t")).alias("hour"))
                    .agg(F.sum("n").alias("replay_rows"), F.count(F.lit(1)).alias("requests"),
                         F.count_distinct("key").alias("keys")))
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from replaywatch.functions import utc_date
 from replaywatch.operators import records as R
 from replaywatch.operators import replay as RP
 from replaywatch.operators.sessions import DEFAULT_GAP_MS
@@ -38,7 +39,7 @@ def write_by_date(df: DataFrame, path: str, date_col: str) -> None:
 
 def dedup_log(log: DataFrame) -> DataFrame:
     """One row per log position with ``log_date``, the UTC date of ``ts``."""
-    return R.distinct_positions(log).select(F.to_date("ts").alias("log_date"), *LOG_COLUMNS)
+    return R.distinct_positions(log).select(utc_date("ts").alias("log_date"), *LOG_COLUMNS)
 
 
 def log_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +74,7 @@ def replay_for_dates(log: DataFrame, start: dt.date | None = None, end: dt.date
         if hi is not None:
             log = log.where(F.col("ts") < F.lit(hi))
     rows = RP.replay_requests(log.select(*LOG_COLUMNS), gap_ms, window_ms).withColumn(
-        "replay_date", F.to_date("ts"))
+        "replay_date", utc_date("ts"))
     if start is not None:
         rows = rows.where(F.col("replay_date") >= F.lit(start))
     if end is not None:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replaywatch.functions import correlation_key, request_path, response_body
+from replaywatch.functions import correlation_key, request_path, response_body, utc_hour
 from replaywatch.schema import HEADERS_TYPE, REQUEST, RESPONSE
 from replaywatch.session import job_folder
 from replaywatch.sources.tables import read_table
@@ -72,7 +72,7 @@ def endpoint_sla_report(spark: SparkSession, folder: str, sla_ms: int = 250) ->
     """Per path and hour: calls, forced failures, calls slower than the SLA and
     unmeasured calls; calls without a usable path form the null path."""
     calls = read_table(spark, folder, "api_calls")
-    return (calls.groupBy(request_path("url").alias("path"), F.date_trunc("hour", "ts").alias("hour"))
+    return (calls.groupBy(request_path("url").alias("path"), utc_hour("ts").alias("hour"))
                  .agg(F.count(F.lit(1)).alias("calls"),
                       F.count(F.when(F.col("force_failure"), 1)).alias("failed"),
                       F.count(F.when(F.col("latency_ms") > sla_ms, 1)).alias("slow"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from replaywatch.functions import utc_date, utc_hour
 from replaywatch.operators import pairing as PR
 from replaywatch.operators.bandjoin import band_join
 from replaywatch.operators import records as R
@@ -50,7 +51,7 @@ def sla_breach_by_path_hour(spark: SparkSession, folder: str) -> DataFrame:
     breaches and the breach rate."""
     r = PR.with_next_response(read_log(spark, folder), ["key", "url", "ts"])
     answered = F.col("resp").isNotNull() & (F.col("resp.t") - F.col("t") <= SLA_MS)
-    g = (r.groupBy("url", F.date_trunc("hour", F.timestamp_millis("t")).alias("hour"))
+    g = (r.groupBy("url", utc_hour(F.timestamp_millis("t")).alias("hour"))
           .agg(F.count(F.lit(1)).alias("requests"),
                F.count(F.when(answered, 1)).alias("answered")))
     return (g.withColumn("breaches", F.col("requests") - F.col("answered"))
@@ -126,7 +127,7 @@ def daily_sla_report(spark: SparkSession, folder: str) -> DataFrame:
     per_req = pairs.groupBy(*R.POSITION).agg(F.count(F.lit(1)).alias("_pairs"))
     o = lat.join(per_req, R.POSITION, "left").withColumn("_o", PR.outcome(F.col("latency_ms"), SLA_MS))
     replayed = F.col("_pairs").isNotNull()
-    return (o.groupBy(F.to_date(F.timestamp_millis("t")).alias("day"))
+    return (o.groupBy(utc_date(F.timestamp_millis("t")).alias("day"))
              .agg(F.count(F.lit(1)).alias("requests"),
                   F.count(F.when(F.col("_o") == "answered", 1)).alias("answered"),
                   F.count(F.when(F.col("_o") == "slow", 1)).alias("slow"),
@@ -147,7 +148,7 @@ def needless_replays_by_path_hour(spark: SparkSession, folder: str) -> DataFrame
     lat = PR.call_latency(log, HORIZON_MS).select(*R.POSITION, "latency_ms")
     j = per_req.join(lat, R.POSITION, "left")
     answered = F.col("latency_ms").isNotNull() & (F.col("latency_ms") <= SLA_MS)
-    g = (j.groupBy("url", F.date_trunc("hour", F.timestamp_millis("t")).alias("hour"))
+    g = (j.groupBy("url", utc_hour(F.timestamp_millis("t")).alias("hour"))
           .agg(F.sum("rows").alias("replay_rows"), F.count(F.lit(1)).alias("replayed_requests"),
                F.coalesce(F.sum(F.when(answered, F.col("rows"))), F.lit(0)).alias("needless_rows"),
                F.count(F.when(answered, 1)).alias("needless_requests")))

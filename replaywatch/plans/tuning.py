@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from replaywatch.functions import utc_hour_of_day
 from replaywatch.operators import pairing as PR
 from replaywatch.operators import records as R
 from replaywatch.operators import sessions as S
@@ -114,7 +115,7 @@ def latency_baseline(spark: SparkSession, folder: str, factor: float = 2.0,
     least ``min_calls`` calls; ``ratio`` is latency over the median.
     """
     lat = PR.call_latency(read_log(spark, folder)).where(F.col("latency_ms").isNotNull())
-    lat = lat.withColumn("hour_of_day", F.hour("ts"))
+    lat = lat.withColumn("hour_of_day", utc_hour_of_day("ts"))
     q = F.percentile_approx("latency_ms", [0.5, 0.95], accuracy)
     base = (lat.groupBy("url", "hour_of_day")
                .agg(F.count(F.lit(1)).alias("slot_calls"), q.alias("_q"))
