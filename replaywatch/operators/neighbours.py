@@ -23,24 +23,46 @@ DEFAULT_BUCKET_MS = 10_000
 
 
 def bucket_width(gap_ms: int, bucket_ms: int | None = None) -> int:
-    """Bucket width for a gap: wide enough that most sessions stay in one bucket."""
-    if bucket_ms:
-        return int(bucket_ms)
-    return max(DEFAULT_BUCKET_MS, 8 * int(gap_ms))
+    """Bucket width: the given one, else a fixed span of time.
+
+    The width bounds how much of one key a task sees, so it does not grow with
+    the gap; large gaps use carried neighbours instead of edge copies.
+    """
+    return int(bucket_ms) if bucket_ms else DEFAULT_BUCKET_MS
+
+
+def neighbours_for_gap(df: DataFrame, gap_ms: int, bucket_ms: int | None = None,
+                       key: str = "key", t: str = "t", tiebreak: list[str] | None = None,
+                       dedupe: bool = False, keep_bucket: bool = False) -> DataFrame:
+    """``prev_t`` / ``next_t`` good for tests against ``gap_ms``.
+
+    A gap small against the bucket uses edge copies
+    (:func:`with_near_neighbours`, one window pass, a few percent of rows
+    copied); a larger one uses exact neighbours carried between buckets
+    (:func:`with_neighbours`), so buckets stay small whatever the gap.
+    """
+    width = bucket_width(gap_ms, bucket_ms)
+    if 4 * gap_ms <= width:
+        return with_near_neighbours(df, gap_ms, width, key, t, tiebreak, dedupe, keep_bucket)
+    return with_neighbours(df, width, key, t, tiebreak, dedupe, keep_bucket)
 
 
 def with_neighbours(df: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS, key: str = "key",
-                    t: str = "t", tiebreak: list[str] | None = None) -> DataFrame:
+                    t: str = "t", tiebreak: list[str] | None = None, dedupe: bool = False,
+                    keep_bucket: bool = False) -> DataFrame:
     """Add ``prev_t`` and ``next_t``: the time of the previous and next record
     of the same key in time order (null at the ends).
 
     Records with equal times are each other's neighbours, so their gap is 0;
-    ``tiebreak`` columns fix which of them comes first.
+    ``tiebreak`` columns fix which of them comes first. ``dedupe`` and
+    ``keep_bucket`` are as in :func:`with_near_neighbours`.
     """
     b = F.floor(F.col(t) / F.lit(bucket_ms))
     in_bucket = Window.partitionBy(key, "_b").orderBy(t, *(tiebreak or []))
-    df = (with_join_keys_set(df.withColumn("_b", b), [key, "_b"])
-            .withColumn("prev_t", F.lag(t).over(in_bucket))
+    df = with_join_keys_set(df.withColumn("_b", b), [key, "_b"])
+    if dedupe:
+        df = df.repartition(key, "_b").distinct()
+    df = (df.withColumn("prev_t", F.lag(t).over(in_bucket))
             .withColumn("next_t", F.lead(t).over(in_bucket)))
     per_key = Window.partitionBy(key).orderBy("_b")
     edges = (df.groupBy(key, "_b").agg(F.min(t).alias("_bmin"), F.max(t).alias("_bmax"))
@@ -48,9 +70,10 @@ def with_neighbours(df: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS, key: str
                        F.lag("_bmax").over(per_key).alias("_prev_bmax"),
                        F.lead("_bmin").over(per_key).alias("_next_bmin")))
     out = df.join(edges, [key, "_b"])
-    return (out.withColumn("prev_t", F.coalesce("prev_t", "_prev_bmax"))
-               .withColumn("next_t", F.coalesce("next_t", "_next_bmin"))
-               .drop("_prev_bmax", "_next_bmin", "_b"))
+    out = (out.withColumn("prev_t", F.coalesce("prev_t", "_prev_bmax"))
+              .withColumn("next_t", F.coalesce("next_t", "_next_bmin"))
+              .drop("_prev_bmax", "_next_bmin"))
+    return out if keep_bucket else out.drop("_b")
 
 
 def opens_session(gap_ms, t: str = "t") -> F.Column:
@@ -80,8 +103,8 @@ def with_session_start(df: DataFrame, gap_ms: int, bucket_ms: int | None = None,
     record; within a bucket that is a running maximum, and records before the
     bucket's first opening inherit the last opening of earlier buckets.
     """
-    width = max(bucket_width(gap_ms, bucket_ms), gap_ms + 1)
-    df = with_near_neighbours(df, gap_ms, width, key, t, dedupe=dedupe, keep_bucket=True)
+    width = bucket_width(gap_ms, bucket_ms)
+    df = neighbours_for_gap(df, gap_ms, width, key, t, dedupe=dedupe, keep_bucket=True)
     df = with_join_keys_set(df, [key, "_b"])
     df = df.withColumn("_open_t", F.when(opens_session(gap_ms, t), F.col(t)))
     upto = (Window.partitionBy(key, "_b").orderBy(t)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from replaywatch.functions import from_millis
 from replaywatch.operators._plan import with_join_keys_set
 from replaywatch.operators.neighbours import (
-    bucket_width, closes_session, opens_session, with_near_neighbours, with_session_start,
+    bucket_width, closes_session, neighbours_for_gap, opens_session, with_session_start,
 )
 
 DEFAULT_GAP_MS = 250
@@ -46,7 +46,7 @@ def lone_records(recs: DataFrame, gap_ms: int = DEFAULT_GAP_MS,
     two were expected. All columns of ``recs`` are kept. With ``dedupe``,
     redelivered copies in ``recs`` are removed inside the bucketing.
     """
-    n = with_near_neighbours(recs, gap_ms, bucket_width(gap_ms, bucket_ms), dedupe=dedupe)
+    n = neighbours_for_gap(recs, gap_ms, bucket_ms, dedupe=dedupe)
     return n.where(opens_session(gap_ms) & closes_session(gap_ms)).drop("prev_t", "next_t")
 
 
