@@ -5,11 +5,20 @@ record and its neighbours in its key's time order. A window partitioned by key
 alone would send every record of a key to one task; a single hot key (a probe,
 a reused key) can hold a large share of the log and would then stall the job.
 
-Instead records are spread over ``(key, time bucket)`` partitions. Within a
-bucket ``lag``/``lead`` give the neighbours; the first and last record of a
-bucket take theirs from the nearest non-empty bucket of the key, found in a
-small table with one row per ``(key, bucket)``. The result is exact for any
-bucket width; the width only sets how much of a key one task sees.
+Instead records are spread over ``(key, time bucket)`` partitions, and
+within a bucket ``lag``/``lead`` give the neighbours. Two ways reach across
+bucket edges, both exact for any bucket width (the width only sets how much of
+a key one task sees):
+
+* carried edges (:func:`with_neighbours`): the first and last record of a
+  bucket take their neighbours from the nearest non-empty bucket of the key,
+  found in a small table with one row per ``(key, bucket)``;
+* edge copies (:func:`with_near_neighbours`): when only neighbours within a
+  short reach matter, records that close to a bucket edge are also placed in
+  the adjacent bucket, and one window pass sees everything that matters.
+
+:func:`neighbours_for_gap` picks between them, and :func:`with_session_start`
+carries the latest session opening across buckets in the same way.
 """
 
 from __future__ import annotations
