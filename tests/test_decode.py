@@ -49,3 +49,12 @@ def test_valid_neighbours_survive(spark):
     first = good.where("offset = 0").first()
     assert (first.key, first.url, first.action, first.headers, first.body, first.status) == \
         ("k", "/a", "REQUEST", {}, "x", None)
+
+
+def test_rejected_positions_match_sql(spark, sf001):
+    from replaywatch import plans
+    from replaywatch.plans import ingest
+    from tests.compare import assert_same
+
+    bad = ingest.log_skip_corrupt(spark, sf001).select("topic", "partition", "offset")
+    assert_same(bad, sf001, plans.sql_statement("corrupt_positions"))
