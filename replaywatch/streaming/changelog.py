@@ -77,7 +77,8 @@ def _changelog_fn(gap_ms: int, seq_retention_ms: int):
                                                else last + seq_retention_ms + 1)
             state.setTimeoutTimestamp(max(wake, wm + 1))
         if out:
-            yield pd.DataFrame(out, columns=["key", "seq", "op", "session_start", "session_end", "n"])
+            pdf = pd.DataFrame(out, columns=["key", "seq", "op", "session_start", "session_end", "n"])
+            yield pdf.astype({"seq": "int64", "n": "Int64"})
     return step
 
 
