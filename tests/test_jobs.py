@@ -70,3 +70,18 @@ def test_one_busy_key_is_spread_over_tasks(spark):
     assert len(sizes) > 1
     assert max(r["count"] for r in sizes) < 0.75 * 12_000
     assert nb.where(F.col("prev_t").isNull()).count() == 1
+
+
+def test_calls_without_a_path_are_rejected(spark):
+    from replaywatch.plans.calls import calls_to_log
+    from replaywatch.schema import CALLS_SCHEMA
+
+    # made-up recorded calls for the test, one per kind of URL
+    urls = ["/api/v1/commit?delay=1", "", "http://[bad::host/x?delay=%zz", "/API/v1/x/#frag",
+            "?only=query"]
+    rows = [(i, "ab", i + 1, at(i * 1000), u, None, 0, False, 5) for i, u in enumerate(urls)]
+    records, rejects = calls_to_log(spark.createDataFrame(rows, CALLS_SCHEMA))
+    assert sorted(r.call_id for r in rejects.collect()) == [1, 2, 4]
+    got = sorted((r.key, r.action, r.url) for r in records.collect())
+    assert got == [("ID_ab_1", "REQUEST", "/api/v1/commit"), ("ID_ab_1", "RESPONSE", "/api/v1/commit"),
+                   ("ID_ab_4", "REQUEST", "/API/v1/x/"), ("ID_ab_4", "RESPONSE", "/API/v1/x/")]
