@@ -72,3 +72,16 @@ def write_ingest(raw: DataFrame, log_path: str, rejects_path: str) -> None:
 def ingest_folder(spark: SparkSession, name: str = "ingest") -> tuple[str, str]:
     base = job_folder(spark, name)
     return os.path.join(base, "log"), os.path.join(base, "rejects")
+
+
+def reject_rate_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC minute of broker time: distinct raw records, those that cannot
+    be decoded, and their share, to see when a producer starts sending bad
+    records."""
+    raw = D.raw_positions(read_table(spark, folder, "raw_records").select(
+        "value", "topic", "partition", "offset", "timestamp"))
+    minute = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / 60) * 60)
+    g = (D.with_defect(raw).groupBy(minute.alias("minute"))
+           .agg(F.count(F.lit(1)).alias("records"),
+                F.count(F.when(F.col("defect") != D.VALID, 1)).alias("rejects")))
+    return g.withColumn("reject_rate", F.col("rejects") / F.col("records"))
