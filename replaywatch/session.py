@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import os
+import functools
+import re
 import tempfile
 import uuid
 
@@ -23,12 +24,16 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "replaywatch", conf: dict | None = None) -> SparkSession:
-    """Create or fetch a session with the settings replaywatch expects."""
+    """Create or fetch a session with the settings replaywatch expects.
+
+    The number of shuffle partitions stays as the cluster sets it unless given.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     settings = dict(DEFAULT_CONF)
-    settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
     for k, v in settings.items():
         builder = builder.config(k, v)
@@ -38,26 +43,28 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+@functools.cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="replaywatch-")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Streaming checkpoints, sinks and written intermediate tables go below it, so
-    that they survive the loss of any executor. Only when the setting is absent
-    (a local session, as in tests) a fresh local folder is made and recorded.
+    that they survive the loss of any executor. Where the setting is absent, a
+    session on a local master gets a fresh local folder, one per process; on any
+    other master the setting is required, because executors and the driver share
+    no local folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
-    if not root:
-        root = tempfile.mkdtemp(prefix="replaywatch-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    if root:
+        return root
+    if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return _local_root()
 
 
 def job_folder(spark: SparkSession, name: str) -> str:
     """A new folder below the checkpoint root for one run of job ``name``."""
-    return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
