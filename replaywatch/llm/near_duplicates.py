@@ -34,7 +34,7 @@ SIMILARITY_PERCENT = 75
 # Standard errors by which an estimate may fall short of the threshold and still be verified.
 MARGIN = 5.5
 # Rounds of one centre per bucket before the rest is compared exhaustively.
-MAX_ROUNDS = 6
+MAX_ROUNDS = 2
 
 _HASHES = BANDS * ROWS
 _seeds = mix(np.arange(1, 2 * _HASHES + 1, dtype=np.uint64))
