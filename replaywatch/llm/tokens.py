@@ -2,41 +2,62 @@
 
 The tokenizers used here drop white space and never join characters across it,
 so a text's ids are those of its space-separated words in a row. A corpus repeats
-its words; each is tokenized once per worker and looked up afterwards.
+its words; each is tokenized once per worker and looked up afterwards. Once the
+cache is full it keeps the words it has, which are the common ones.
 """
 
 from __future__ import annotations
 
 import functools
 import os
+import struct
 from collections.abc import Iterable, Iterator
 
-import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
+
+# Punctuation that is a token of its own after an ASCII letter or digit. An
+# apostrophe can belong to the letters around it.
+_MARKS = bytes(c for c in range(33, 127) if not chr(c).isalnum() and chr(c) != "'")
+
+
+def _parts(word: bytes) -> tuple[bytes, ...]:
+    """A word without its closing punctuation, and that punctuation, where they are tokenized apart."""
+    stem = word.rstrip(_MARKS)
+    apart = stem != word and stem[-1:].isalnum() and b"<|" not in word
+    return (stem, word[len(stem):]) if apart else (word,)
 
 
 class WordTokenizer:
-    """Ids of texts as little-endian unsigned 32-bit bytes."""
+    """Ids of texts as little-endian unsigned 32-bit bytes, for a tokenizer that ignores case."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._ids: dict[bytes, bytes] = {}
 
+    def _encode_words(self, words: set[bytes]) -> dict[bytes, bytes]:
+        parts = {word: _parts(word) for word in words}
+        new = list({part for own in parts.values() for part in own if part not in self._ids})
+        found = self._tokenizer.encode_batch([part.decode() for part in new], add_special_tokens=False)
+        ids = {part: struct.pack(f"<{len(own.ids)}I", *own.ids) for part, own in zip(new, found)}
+        return ids | {word: b"".join(ids.get(part) or self._ids.get(part, b"") for part in own)
+                      for word, own in parts.items()}
+
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text, without special tokens; null is empty."""
         for text in texts:
-            words = (text or "").encode().split()
-            new = list({word for word in words if word not in self._ids})
-            if len(new) + len(self._ids) > CACHED_WORDS:
-                self._ids.clear()
-                new = list(set(words))
-            for word, found in zip(new, self._tokenizer.encode_batch(
-                    [word.decode() for word in new], add_special_tokens=False)):
-                self._ids[word] = np.array(found.ids, dtype="<u4").tobytes()
-            yield b"".join(map(self._ids.__getitem__, words))
+            words = (text or "").encode().lower().split()
+            try:
+                yield b"".join(map(self._ids.__getitem__, words))
+            except KeyError:
+                new = self._encode_words({word for word in words if word not in self._ids})
+                if len(self._ids) + len(new) <= CACHED_WORDS:
+                    self._ids |= new
+                    yield b"".join(map(self._ids.__getitem__, words))
+                else:
+                    yield b"".join(new[word] if word in new else self._ids[word] for word in words)
 
 
 @functools.cache
