@@ -5,36 +5,51 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from replaywatch.plans.ingest import audit_feed
 from replaywatch.sources import decode as D
+from replaywatch.sources.files import exists
 from replaywatch.streaming.jobs import replay_stream
 
 POSITION = ["topic", "partition", "offset"]
 
 
-def _dedup(raw: DataFrame, delay: str) -> DataFrame:
-    """Redelivered raw records removed; copies share position and broker time,
-    so the de-duplication state is dropped once the watermark passes them."""
-    return raw.withWatermark("timestamp", delay).dropDuplicates([*POSITION, "timestamp"])
+def _without_written(batch: DataFrame, batch_id: int, tables: list[str]) -> DataFrame:
+    """The batch without positions that earlier batches wrote to any of the tables.
+
+    Only files that can hold the batch's offsets are read.
+    """
+    spark = batch.sparkSession
+    low, high = batch.agg(F.min("offset"), F.max("offset")).first()
+    for path in tables:
+        if low is not None and exists(spark, path):
+            written = (spark.read.schema("topic string, partition int, offset long, batch long").parquet(path)
+                       .where((F.col("batch") < batch_id) & F.col("offset").between(low, high)))
+            batch = batch.join(written.select(*POSITION), POSITION, "left_anti")
+    return batch
 
 
 def start_ingest(raw: DataFrame, log_path: str, rejects_path: str, checkpoint: str,
-                 delay: str = "1 hour", available_now: bool = True,
-                 processing_time: str | None = None) -> StreamingQuery:
+                 available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Decode a raw record stream into the typed log and a rejects table.
 
-    Each micro-batch is written to ``batch=<id>`` folders of both tables with
-    overwrite, so a batch retried after a failure replaces its own output:
-    together with the checkpoint, nothing is lost or written twice.
+    Every position is written once, to one of the tables, however late it
+    arrives or how often it is delivered. Each micro-batch goes to ``batch=<id>``
+    folders of both tables with overwrite, so a batch retried after a failure
+    replaces its own output.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        good, bad = D.decode(batch)
-        good.write.mode("overwrite").parquet(os.path.join(log_path, f"batch={batch_id}"))
-        bad.write.mode("overwrite").parquet(os.path.join(rejects_path, f"batch={batch_id}"))
-
-    w = _dedup(raw, delay).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+        batch = D.raw_positions(batch).persist()
+        try:
+            good, bad = D.decode(_without_written(batch, batch_id, [log_path, rejects_path]).select(batch.columns))
+            good.write.mode("overwrite").parquet(os.path.join(log_path, f"batch={batch_id}"))
+            bad.write.mode("overwrite").parquet(os.path.join(rejects_path, f"batch={batch_id}"))
+        finally:
+            batch.unpersist()
+
+    w = raw.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if available_now:
         w = w.trigger(availableNow=True)
     elif processing_time:
