@@ -11,8 +11,9 @@ UTF-8 text holding exactly one JSON object with
 
 other fields are ignored. Parsing uses Spark's VARIANT type, which keeps the
 JSON type of every field, so a number is never mistaken for a string. The
-text is parsed once, wrapped in ``[...]``: the wrapper is valid JSON with a
-single element only when the text is one JSON value with nothing after it.
+text is parsed once, as the first element of ``[<text>,<hash of the value>]``:
+the hash is the second element only when the text is one JSON value with nothing
+after it.
 """
 
 from __future__ import annotations
@@ -39,9 +40,10 @@ def with_defect(raw: DataFrame, value: str = "value") -> DataFrame:
     """Add ``defect`` (one of :data:`DEFECTS`, or ``valid``) and ``_obj``, the
     parsed JSON object (null unless the text is one JSON object)."""
     text = F.col(value).cast("string")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    digest = F.xxhash64(value)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), digest.cast("string"), F.lit("]")))
     first = F.try_variant_get(wrapped, "$[0]", "variant")
-    single = wrapped.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    single = F.coalesce(F.try_variant_get(wrapped, "$[1]", "bigint") == digest, F.lit(False))
     is_object = F.try_variant_get(first, "$", "map<string,variant>").isNotNull()
     df = raw.withColumn("_obj", F.when(F.is_valid_utf8(text) & single & is_object, first))
     obj = F.col("_obj")

@@ -17,6 +17,9 @@ CASES = [
     (b"\xff\xfe", "not_json"),
     (b"[1, 2]", "not_json"),
     (b'{"url":"/a","action":"REQUEST","headers":{}} trailing', "not_json"),
+    (b'{"url":"/a","action":"REQUEST","headers":{}}] trailing', "not_json"),
+    (b'{"url":"/a","action":"REQUEST","headers":{}}],[1', "not_json"),
+    (b'{"url":"/a","action":"REQUEST","headers":{}}, null', "not_json"),
     (b"{}", "missing_field"),
     (b'{"action":"REQUEST","headers":{}}', "missing_field"),
     (b'{"url":"/a","action":"REQUEST"}', "missing_field"),
