@@ -19,6 +19,7 @@ from replaywatch.operators import replay as RP
 from replaywatch.operators.sessions import DEFAULT_GAP_MS
 from replaywatch.schema import LOG_COLUMNS, LOG_SCHEMA
 from replaywatch.session import job_folder
+from replaywatch.sources.files import list_names
 from replaywatch.sources.tables import read_log
 
 
@@ -32,11 +33,37 @@ def read_by_date(spark: SparkSession, path: str, date_col: str) -> DataFrame:
 
 
 def write_by_date(df: DataFrame, path: str, date_col: str) -> None:
-    """Write ``df`` partitioned by ``date_col``, replacing only the dates present."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write ``df`` partitioned by ``date_col``, replacing only the dates present.
+
+    Rows are gathered by date first, so that a date has few files; a large date is
+    still split over several tasks.
+    """
+    (df.hint("rebalance", date_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(date_col).parquet(path))
 
 
+def replace_dates(df: DataFrame, path: str, date_col: str, start: dt.date | None = None,
+                  end: dt.date | None = None) -> None:
+    """Write ``df`` so that the table holds exactly its rows for all dates in [start, end].
+
+    Dates of the range that the table has and ``df`` lacks become empty.
+    """
+    spark, low, high = df.sparkSession, start or dt.date.min, end or dt.date.max
+
+    def files() -> dict[str, list[str]]:
+        days = {name: name.removeprefix(f"{date_col}=") for name in list_names(spark, path)
+                if name.startswith(f"{date_col}=") and not name.endswith("__HIVE_DEFAULT_PARTITION__")}
+        return {name: sorted(list_names(spark, f"{path}/{name}")) for name, day in days.items()
+                if low <= dt.date.fromisoformat(day) <= high}
+
+    before = files()
+    write_by_date(df, path, date_col)
+    after = files()
+    empty = spark.createDataFrame([], df.drop(date_col).schema)
+    for name in (name for name, stored in before.items() if after.get(name) == stored):
+        empty.write.mode("overwrite").parquet(f"{path}/{name}")
+
+
 def dedup_log(log: DataFrame) -> DataFrame:
     """One row per log position with ``log_date``, the UTC date of ``ts``."""
     return R.distinct_positions(log).select(utc_date("ts").alias("log_date"), *LOG_COLUMNS)
@@ -88,7 +115,7 @@ def replay_backfill(spark: SparkSession, folder: str, start: dt.date | None = No
     them to a replay table partitioned by request date; returns the dates
     written, read back from the table."""
     path = target or os.path.join(job_folder(spark, "replay_backfill"), "replay")
-    write_by_date(replay_for_dates(read_log(spark, folder), start, end), path, "replay_date")
+    replace_dates(replay_for_dates(read_log(spark, folder), start, end), path, "replay_date", start, end)
     out = read_by_date(spark, path, "replay_date")
     if start is not None:
         out = out.where(F.col("replay_date") >= F.lit(start))

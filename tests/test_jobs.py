@@ -30,6 +30,23 @@ def test_backfill_by_date_equals_whole_log(spark, sf001, tmp_path):
     assert multiset(spark_rows(got)) == multiset(spark_rows(RP.replay_requests(log)))
 
 
+def test_backfill_empties_dates_without_replays(spark, tmp_path):
+    def table(name, keys):
+        # made-up requests for the test, one lone request per day
+        rows = [(k, dt.datetime(2024, 3, day, 12, tzinfo=dt.timezone.utc), "/p", "REQUEST", {}, None, None, "commit.log", 0, day)
+                for k, day in keys]
+        folder = os.path.join(str(tmp_path), name)
+        spark.createDataFrame(rows, LOG_SCHEMA).write.parquet(os.path.join(folder, "commit_log.parquet"))
+        return folder
+
+    target = os.path.join(str(tmp_path), "replay")
+    first, second = table("a", [("x", 4), ("y", 5), ("z", 6)]), table("b", [("v", 4)])
+    assert backfill.replay_backfill(spark, first, target=target).count() == 3
+    day = dt.date(2024, 3, 5)
+    assert backfill.replay_backfill(spark, second, dt.date(2024, 3, 4), day, target=target).count() == 1
+    assert {r.key for r in backfill.read_by_date(spark, target, "replay_date").collect()} == {"v", "z"}
+
+
 def test_pairs_across_midnight(spark, tmp_path):
     # made-up calls around midnight: a lone request just before, its late
     # response just after, and an answered call spanning the boundary
