@@ -75,9 +75,3 @@ def nearest_events(df: DataFrame, lookups: list[Lookup], key: str = "key", t: st
         out = out.withColumn(name, F.coalesce(inside, c))
         drops += [inside, c, ev]
     return out.drop(*drops)
-
-
-def nearest_event(df: DataFrame, event: Column, out: str, direction: str = "next",
-                  key: str = "key", t: str = "t", bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
-    """A single as-of lookup; see :func:`nearest_events`."""
-    return nearest_events(df, [Lookup(out, event, direction)], key, t, bucket_ms)

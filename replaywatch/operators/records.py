@@ -59,11 +59,6 @@ def records(log: DataFrame, columns: list[str] | None = None, keep_null_keys: bo
     return df.withColumn("t", millis("ts")) if with_time else df
 
 
-def keyed_times(log: DataFrame) -> DataFrame:
-    """The narrow form used by session logic: key, t, action and position."""
-    return records(log, ["key", "action"])
-
-
 def requests(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Distinct records with action exactly REQUEST and a key."""
     return records(log, columns, action=REQUEST)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,9 +35,13 @@ def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     return counts.select("defect", "records", (F.col("records") / total).alias("share"))
 
 
-def log_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed log encoded back to key and value bytes, one row per record."""
-    return encode(R.distinct_positions(read_log(spark, folder)))
+def log_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the typed log as key and value bytes, one row per record, to the
+    folder ``target`` (default: a new one); returns the exported records."""
+    path = target or job_folder(spark, "log_export")
+    records = encode(R.distinct_positions(read_log(spark, folder)))
+    records.write.parquet(path)
+    return spark.read.schema(records.schema).parquet(path)
 
 
 def replay_from_raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,19 +63,6 @@ def audit_feed_job(spark: SparkSession, folder: str) -> DataFrame:
     return audit_feed(R.distinct_positions(read_log(spark, folder)))
 
 
-def write_ingest(raw: DataFrame, log_path: str, rejects_path: str) -> None:
-    """Batch ingest: append valid records to the typed log and the rest to
-    the rejects table."""
-    good, bad = D.decode(D.raw_positions(raw))
-    good.write.mode("append").parquet(log_path)
-    bad.write.mode("append").parquet(rejects_path)
-
-
-def ingest_folder(spark: SparkSession, name: str = "ingest") -> tuple[str, str]:
-    base = job_folder(spark, name)
-    return os.path.join(base, "log"), os.path.join(base, "rejects")
-
-
 def reject_rate_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC minute of broker time: distinct raw records, those that cannot
     be decoded, and their share, to see when a producer starts sending bad
