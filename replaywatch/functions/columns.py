@@ -39,7 +39,7 @@ def correlation_key(prefix="prefix", seq="seq") -> Column:
 
 # Keys of the form ID_<prefix>_<digits>; the prefix is everything up to the last
 # underscore before the digits.
-_KEY_PATTERN = r"^ID_(.*)_[0-9]+$"
+_KEY_PATTERN = r"(?s)\AID_(.*)_[0-9]+\z"
 
 
 def process_prefix(key="key") -> Column:

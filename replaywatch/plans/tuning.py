@@ -57,7 +57,7 @@ def gap_sweep(spark: SparkSession, folder: str, gaps: list[int] | None = None,
             .unionByName(_gaps_to_rows(totals, ["replay_rows", "replayed_requests"], gaps)))
     metrics = ["sessions", "markers", "replay_rows", "replayed_requests"]
     return long.groupBy("gap_ms").agg(*[
-        F.max(F.when(F.col("metric") == m, F.col("value"))).alias(m) for m in metrics])
+        F.coalesce(F.max(F.when(F.col("metric") == m, F.col("value"))), F.lit(0)).alias(m) for m in metrics])
 
 
 def sla_gap_search(spark: SparkSession, folder: str, target: float = 0.99,
