@@ -39,7 +39,8 @@ def with_next_response(log: DataFrame, request_columns: list[str],
     time, status, position) and are dropped after the lookup. Redelivered
     responses cannot change the earliest one, so they are not removed. With
     ``wide`` (payload columns kept) request copies are removed from the result
-    rather than before the lookup, so the wide rows are shuffled once.
+    rather than before the lookup, so the wide rows are not
+    shuffled by position before the lookup.
     """
     cols = list(dict.fromkeys(["key", "action", "status", *request_columns]))
     reqs = R.records(log, cols, action=REQUEST, dedupe=False)
