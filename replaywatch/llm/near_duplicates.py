@@ -8,10 +8,10 @@ estimate from all registers, corrected for registers that agree by chance, and
 then a comparison of their full sets.
 
 Documents with equal sets form one class and take part once. Inside a bucket,
-members are compared with one centre at a time, never all with all: a round
-links most of a group to one centre, and only members that are still in
-different components go on. What a few rounds leave is compared exhaustively,
-so no group size or bucket size has a cap.
+members are compared with one centre at a time: a round links most of a group to
+one centre, and only members that are still in different components go on. What a
+few rounds leave is compared exhaustively, pair by pair in small buckets and block
+by block in large ones, so no group size or bucket size has a cap.
 """
 
 from __future__ import annotations
@@ -36,6 +36,10 @@ MARGIN = 5.5
 # Rounds of one centre per bucket before the rest is compared exhaustively.
 MAX_ROUNDS = 2
 
+# Members up to which the pairs of a bucket are listed, and members in a block of a larger one.
+SMALL_BUCKET = 32
+BLOCK_MEMBERS = 256
+
 _HASHES = BANDS * ROWS
 _seeds = mix(np.arange(1, 2 * _HASHES + 1, dtype=np.uint64))
 _MULTIPLIERS = (_seeds[:_HASHES] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -88,25 +92,35 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             ["doc_id", "n_shingles", "digest", "sketch"])
 
 
-def _alike_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _least_estimate() -> float:
     error = np.sqrt(SIMILARITY_PERCENT * (100 - SIMILARITY_PERCENT)) / 100 / np.sqrt(_HASHES)
+    return SIMILARITY_PERCENT / 100 - MARGIN * error
+
+
+def _similar(x: np.ndarray, y: np.ndarray) -> bool:
+    """Whether two full sets reach the similarity."""
+    shared = len(np.intersect1d(x, y, assume_unique=True))
+    union = len(x) + len(y) - shared
+    return union > 0 and 100 * shared >= SIMILARITY_PERCENT * union
+
+
+def _sketch_rows(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint16).reshape(-1, _HASHES)
+
+
+def _alike_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue
-        rows = [np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint16).reshape(-1, _HASHES)
-                for c in ("sketch_a", "sketch_b")]
+        rows = [_sketch_rows(batch.column(c)) for c in ("sketch_a", "sketch_b")]
         sizes = [batch.column(c).to_numpy() for c in ("n_a", "n_b")]
-        near = estimate(*rows, *sizes) >= SIMILARITY_PERCENT / 100 - MARGIN * error
+        near = estimate(*rows, *sizes) >= _least_estimate()
         yield batch.select(["a", "b"]).filter(pa.array(near))
 
 
 def _confirmed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keep = []
-        for x, y in zip(shingle_sets(batch.column("text_a")), shingle_sets(batch.column("text_b"))):
-            shared = len(np.intersect1d(x, y, assume_unique=True))
-            union = len(x) + len(y) - shared
-            keep.append(union > 0 and 100 * shared >= SIMILARITY_PERCENT * union)
+        keep = list(map(_similar, shingle_sets(batch.column("text_a")), shingle_sets(batch.column("text_b"))))
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
@@ -124,6 +138,40 @@ def _confirm(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame
             .mapInArrow(_confirmed_batches, "a long, b long"))
 
 
+def _block_links(rows: pa.Table) -> pa.Table:
+    """Links between different components of two blocks of members, or within one."""
+    ids, component, own = (rows.column(c).to_numpy() for c in ("id", "component", "own"))
+    sizes, sketches = rows.column("n_shingles").to_numpy(), _sketch_rows(rows.column("sketch"))
+    sets = list(shingle_sets(rows.column("text").combine_chunks()))
+    one_block = own.min() == own.max()
+    a, b = [], []
+    for x in range(len(ids)):
+        others = np.flatnonzero((component != component[x]) & ((ids > ids[x]) if one_block else (own > own[x])))
+        if len(others):
+            near = estimate(sketches[others], sketches[x][None], sizes[others], np.full(len(others), sizes[x]))
+            linked = [y for y in others[near >= _least_estimate()] if _similar(sets[x], sets[y])]
+            a += [ids[x]] * len(linked)
+            b += list(ids[linked])
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _links_in_families(members: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links between different components of each family of ``members`` (family, id, component).
+
+    A family is cut into blocks, and a task compares two of them, so none holds a
+    whole family and only links leave it.
+    """
+    blocks = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).alias("blocks"))
+    placed = members.join(blocks, "family").withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
+    meets = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
+    placed = placed.select("family", "id", "component", "own", meets)
+    ids = members.select("id").distinct()
+    texts = docs.join(ids, docs.doc_id == ids.id, "left_semi").dropDuplicates(["doc_id"]).toDF("id", "text")
+    loaded = placed.join(classes.join(texts, "id").select("id", "n_shingles", "sketch", "text"), "id")
+    return loaded.groupBy("family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).applyInArrow(
+        _block_links, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Groups of near-duplicate documents.
 
@@ -158,16 +206,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
         open_buckets = parts.groupBy("bucket").agg(
             ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"),
-            F.sum("n").alias("n")).filter("pairs > 0")
+            F.sum("n").alias("n"), F.max_by("component", "n").alias("family")).filter("pairs > 0")
         open_buckets = store(open_buckets, "open-buckets")
         left = open_buckets.agg(F.sum("pairs"), F.sum("n")).first()
         if not left[0]:
             break
-        placed = placed.join(open_buckets.select("bucket"), "bucket")
+        placed = placed.join(open_buckets.select("bucket", "family", F.col("n").alias("size")), "bucket")
         exhaustive = round_no == MAX_ROUNDS or left[0] <= 2 * left[1]
         if exhaustive:
-            other = placed.toDF("bucket", "other", "other_component")
-            met = placed.join(other, "bucket").filter("component < other_component")
+            small = placed.filter(F.col("size") <= SMALL_BUCKET).select("bucket", "id", "component")
+            met = small.join(small.toDF("bucket", "other", "other_component"), "bucket").filter(
+                "component < other_component")
         else:
             order = F.xxhash64(F.lit(round_no), "id")
             centres = placed.groupBy("bucket").agg(F.min_by(F.struct("id", "component"), order).alias("centre"))
@@ -175,7 +224,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                 "id", "component", F.col("centre.id").alias("other"),
                 F.col("centre.component").alias("other_component")).filter("component <> other_component")
         pairs = met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-        found = store(_confirm(pairs, classes, docs), "confirmed")
+        found = _confirm(pairs, classes, docs)
+        if exhaustive:
+            large = placed.filter(F.col("size") > SMALL_BUCKET).select("family", "id", "component").distinct()
+            found = found.union(_links_in_families(large, classes, docs))
+        found = store(found, "confirmed")
         links = found if links is None else links.union(found)
         labels = store(components(links), "labels")
         if exhaustive:

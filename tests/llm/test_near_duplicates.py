@@ -58,6 +58,16 @@ def test_groups_equal_brute_force(spark):
     assert {r.doc_id for r in left.collect()} == {i for i, (_, _, kept) in got.items() if kept}
 
 
+def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(nd, "SMALL_BUCKET", 2)
+    monkeypatch.setattr(nd, "BLOCK_MEMBERS", 7)
+    monkeypatch.setattr(nd, "MAX_ROUNDS", 0)
+    rows = corpus()
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in nd.near_duplicates(docs).collect()}
+    assert got == brute_force(rows)
+
+
 def test_odd_rows(spark):
     text = " ".join(map(str, range(30)))
     docs = spark.createDataFrame([(None, text), (5, text), (5, text), (9, text)], "doc_id long, text string")
