@@ -2,7 +2,8 @@
 
 A line is boilerplate on a host when the share of the host's pages that contain
 it exceeds a ratio: navigation, notices and slogans recur on most pages of one
-site and nowhere else. Everything here is DataFrame expressions.
+site and nowhere else. Pages with the same text count once, so that copies of a
+page do not make its own lines frequent. Everything here is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -13,9 +14,6 @@ from pyspark.sql import functions as F
 MAX_SHARE = 0.1
 # Pages that must share a line before it can count as boilerplate.
 MIN_PAGES = 5
-# A page that would lose more than this share of its characters is a copy of other
-# pages rather than a page with boilerplate, and stays whole for document dedup.
-MAX_LOSS = 0.5
 
 
 def _key(line: Column) -> Column:
@@ -34,9 +32,11 @@ def frequent_lines(pages: DataFrame, host: str, text: str) -> DataFrame:
     entries, because shares of one line sum to the lines per page. Counts combine
     before the shuffle, so a host with most of the pages is no hot spot.
     """
-    pages = pages.select(F.col(host).alias("site"), F.split(F.col(text), "\n").alias("lines")).filter("site is not null")
+    pages = pages.select(F.col(host).alias("site"), F.xxhash64(text).alias("page"),
+                         _keys(F.split(F.col(text), "\n")).alias("lines")).filter("site is not null")
+    pages = pages.dropDuplicates(["site", "page"])
     totals = pages.groupBy("site").agg(F.count("*").alias("n_pages"))
-    counts = (pages.select("site", F.explode(_keys(F.col("lines"))).alias("line"))
+    counts = (pages.select("site", F.explode("lines").alias("line"))
               .groupBy("site", "line").agg(F.count("*").alias("n")).filter(F.col("n") >= MIN_PAGES))
     return (counts.join(totals, "site").filter(F.col("n") > MAX_SHARE * F.col("n_pages"))
             .groupBy("site").agg(F.collect_list("line").alias("frequent")))
@@ -47,15 +47,12 @@ def drop_boilerplate(pages: DataFrame, host: str = "source", text: str = "text")
 
     All rows and columns stay, in their order; lines are compared without the
     blanks around them, and blank lines stay. Pages without a host or text are
-    unchanged, as are pages of which more than ``MAX_LOSS`` would go. Repeated rows
-    count as pages of their own.
+    unchanged; a page of nothing but boilerplate is left empty.
     """
     frequent = frequent_lines(pages, host, text)
     lines = F.split(pages[text], "\n")
     rest = F.array_join(F.filter(lines, lambda line: ~F.array_contains(frequent["frequent"], _key(line))), "\n")
-    cleaned = F.when(frequent["frequent"].isNull(), pages[text]).otherwise(F.get(F.transform(
-        F.array(rest), lambda left: F.when(
-            F.length(left) < (1 - MAX_LOSS) * F.length(pages[text]), pages[text]).otherwise(left)), F.lit(0)))
+    cleaned = F.when(frequent["frequent"].isNull(), pages[text]).otherwise(rest)
     joined = pages.join(frequent, pages[host] == frequent["site"], "left")
     return joined.select(*(cleaned.alias(c) if c == text else pages[c] for c in pages.columns))
 

@@ -20,14 +20,22 @@ def test_frequent_lines_go_and_pages_keep_everything_else(spark):
     for doc_id, text, host in rows:
         expected = text
         if text and host:
-            rest = "\n".join(x for x in text.split("\n") if not x.strip() or not (
+            expected = "\n".join(x for x in text.split("\n") if not x.strip() or not (
                 lines[host, x.strip()] >= s.MIN_PAGES and lines[host, x.strip()] > s.MAX_SHARE * pages[host]))
-            expected = rest if len(rest) >= len(text) / 2 else text
         assert got[doc_id] == expected
-    assert "menu" not in got[3] and got[203] == "menu"
+    assert "menu" not in got[3] and got[203] == ""
     assert s.drop_boilerplate(docs.limit(0)).count() == 0
 
 
+def test_copies_keep_their_own_lines_and_lose_boilerplate(spark):
+    story = "once upon a time\nthere was a page\nthat was copied"
+    rows = [(i, f"menu\nnotice\npage {i}", "host") for i in range(30)]
+    rows += [(100 + i, f"menu\nnotice\n{story}", "host") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in s.drop_boilerplate(docs).collect()}
+    assert got == {i: f"page {i}" if i < 100 else story for i, *_ in rows}
+
+
 def test_visible_lines(spark):
     html = "<html><script>var t='</p>';</script><!-- x --><nav><a href='/a'>Home</a></nav><p>One <b>bold</b> line</p></html>"
     text = spark.range(1).select(s.visible_lines(F.lit(html))).first()[0]
