@@ -1,7 +1,7 @@
 """Toxicity by compression distance between two zstandard dictionaries.
 
 The ordinary dictionary is made of common words of ordinary text; the toxic one
-has the same words behind the word stems that set toxic text apart. Every window
+has the same words behind the word stems that toxic text uses more often. Every window
 of a text is compressed with both. Ordinary windows come out equally long; a
 window with a toxic stem is shorter with the toxic dictionary. A logistic curve
 over a text's largest savings, fitted on labelled rows, gives the score.
@@ -12,6 +12,7 @@ document does not make its own words look typical of its class.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -28,8 +29,10 @@ TOXIC_ROWS = 600
 ORDINARY_ROWS = 2400
 COMMON_WORDS = 1000
 WINDOW_BYTES = 64
-# A stem is toxic if it is this many times as frequent in toxic text.
-STEM_RATIO = 20
+# Chance that any stem at all counts as toxic when both classes use the same words.
+CHANCE = 0.05
+# How many times as frequent in toxic text its stems are at least; the labelled rows decide.
+STEM_RATIOS = (20, 8, 3)
 STEM_BYTES = range(3, 17)
 LARGEST = 3
 
@@ -67,25 +70,31 @@ def _prefixes(words: Counter) -> Counter:
     return found
 
 
-def toxic_stems(toxic: Counter, ordinary: Counter, least: int) -> list[bytes]:
-    """Word beginnings typical of toxic text, rarest first; each as long as most of its words allow."""
-    bad, good = _prefixes(toxic), _prefixes(ordinary)
-    scale = STEM_RATIO * max(toxic.total(), 1) / max(ordinary.total(), 1)
-
-    def typical(stem: bytes) -> bool:
-        return bad[stem] >= least and bad[stem] > scale * (good[stem] + 1)
+def toxic_stems(bad: Counter, good: Counter, share: float, least: int, ratio: float) -> list[bytes]:
+    """Word beginnings ``ratio`` times as frequent in toxic text, and more than by chance; strongest last.
 
-    longer = {}
+    ``bad`` and ``good`` count the stems of toxic and of ordinary text, ``share`` is
+    the part of all words that is in toxic text. The measure is the log-likelihood
+    ratio of a stem's counts, so a stem that ordinary text uses as well is found once
+    there is evidence enough. Of stems that begin with one another the strongest
+    stays, and of equals the longest.
+    """
+    strength = {}
     for stem, n in bad.items():
-        if n > bad.get(longer.get(stem[:-1]), 0):
-            longer[stem[:-1]] = stem
-    stems = []
-    for first in (stem for stem in bad if typical(stem) and not typical(stem[:-1])):
-        stem = first
-        while bad.get(longer.get(stem), 0) >= 0.8 * bad[first]:
-            stem = longer[stem]
-        stems.append(stem)
-    return sorted(stems, key=lambda stem: (bad[stem], stem))
+        m = good[stem]
+        if n >= least and n * (1 - share) > ratio * share * m:
+            strength[stem] = n * math.log(n / (share * (n + m))) + (
+                m * math.log(m / ((1 - share) * (n + m))) if m else 0.0)
+    bound = math.log(max(len(bad), 1) / CHANCE)
+    stems, beginnings = [], set()
+    for stem in sorted(strength, key=lambda stem: (-strength[stem], -len(stem), stem)):
+        if strength[stem] <= bound:
+            break
+        own = {stem[:size] for size in STEM_BYTES if size <= len(stem)}
+        if stem not in beginnings and own.isdisjoint(stems):
+            stems.append(stem)
+            beginnings |= own
+    return stems[::-1]
 
 
 class _Savings:
@@ -146,17 +155,36 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     rows = texts.join(F.broadcast(chosen), F.col("id") == F.col("doc_id")).select("doc_id", "text", "toxic").collect()
     rows = sorted((row.doc_id, (row.text or "").encode().lower(), int(row.toxic)) for row in rows)
 
-    toxic = _words([text for _, text, label in rows if label])
-    ordinary = _words([text for _, text, label in rows if not label])
-    stems = toxic_stems(toxic, ordinary, max(4, sum(label for *_, label in rows) // 100))
-    common = sorted(ordinary, key=lambda word: (-ordinary[word], word))[:COMMON_WORDS]
-    base = b" " + b" ".join(reversed(common)) + b" " * 8
-    marked = b"".join(b" " + stem + b"\0" for stem in stems) + base
-    savings = _Savings(base, marked)
-    features = np.array([savings.of(text) for _, text, _ in rows]).reshape(-1, LARGEST + 2)
-    target = np.array([label for *_, label in rows], dtype=float)
-    weights = _fit_weights(features, target) if target.any() else (-5.0, *[0.0] * (LARGEST + 1))
-    return ToxicityModel(base, marked, weights)
+    return fit_rows([(text, label) for _, text, label in rows])
+
+
+def fit_rows(rows: list[tuple[bytes, int]]) -> ToxicityModel:
+    """The model of lower-cased texts with their labels, with the stems that tell these apart best."""
+    target = np.array([label for _, label in rows], dtype=float)
+    toxic, ordinary = (_words([text for text, label in rows if label == own]) for own in (1, 0))
+    bad, good = _prefixes(toxic), _prefixes(ordinary)
+    share = toxic.total() / max(toxic.total() + ordinary.total(), 1)
+    least = max(4, int(target.sum()) // 100)
+    by_count = sorted(ordinary, key=lambda word: (-ordinary[word], word))
+    models, tried = [], []
+    for ratio in STEM_RATIOS:
+        stems = toxic_stems(bad, good, share, least, ratio)
+        if stems in tried:
+            continue
+        tried.append(stems)
+        # A stem in both dictionaries would save nothing.
+        common = [word for word in by_count if not word.startswith(tuple(stems))][:COMMON_WORDS]
+        base = b" " + b" ".join(reversed(common)) + b" " * 8
+        marked = b"".join(b" " + stem + b"\0" for stem in stems) + base
+        if not target.any():
+            return ToxicityModel(base, marked, (-5.0, *[0.0] * (LARGEST + 1)))
+        savings = _Savings(base, marked)
+        features = np.array([savings.of(text) for text, _ in rows])
+        weights = _fit_weights(features, target)
+        chance = _logistic(features @ weights)
+        fitness = np.log(np.where(target == 1, chance, 1 - chance)).sum()
+        models.append((fitness, -len(models), ToxicityModel(base, marked, weights)))
+    return max(models)[-1]
 
 
 def _scorer(model: ToxicityModel) -> Callable[[pa.Array], np.ndarray]:

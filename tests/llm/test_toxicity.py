@@ -6,13 +6,14 @@ from replaywatch.llm import toxicity
 STEMS = ["grumf", "blarg", "snok"]
 
 
-def corpus(seed, n):
+def corpus(seed, n, mild=0.0):
+    """A third of the rows is toxic; of the others, the share ``mild`` has one of the same words."""
     rng = random.Random(seed)
     vocabulary = ["".join(rng.choices(["an", "er", "to", "li", "mes", "ou", "re"], k=rng.randint(1, 4))) for _ in range(400)]
     rows = []
     for i in range(n):
         words, toxic = rng.choices(vocabulary, k=rng.choice([15, 80, 600])), i % 3 == 0
-        for _ in range(3 * toxic):
+        for _ in range(3 if toxic else int(mild > 0 and rng.random() < mild)):
             words[rng.randrange(len(words))] = rng.choice(STEMS) + rng.choice(["", "an", "s.", "ette"])
         rows.append((i, " ".join(words), int(toxic)))
     return rows
@@ -27,6 +28,16 @@ def test_held_out_accuracy(spark):
     assert sum(held_out) / len(held_out) > 0.97
 
 
+def test_insults_that_ordinary_text_uses_too(spark):
+    rows = corpus(3, 900, mild=0.15)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, score long")
+    labels = docs.selectExpr("doc_id", "score toxic").filter("doc_id % 2 = 0")
+    scores = {r.doc_id: r.score for r in toxicity.score(docs, toxicity.fit(docs, labels)).collect()}
+    found = {label: [scores[i] >= 0.5 for i, _, toxic in rows if i % 2 and toxic == label] for label in (0, 1)}
+    assert sum(found[1]) / len(found[1]) > 0.85
+    assert sum(found[0]) / len(found[0]) < 0.05
+
+
 def test_odd_rows_and_no_labels(spark):
     rows = corpus(2, 200)
     docs = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id long, text string")
