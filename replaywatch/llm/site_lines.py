@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_SHARE = 0.1
-# Pages that must share a line before it can count as boilerplate.
-MIN_PAGES = 5
+# Pages that must share a line before it can recur at all; the share decides on the rest.
+MIN_PAGES = 2
 
 
 def _key(line: Column) -> Column:

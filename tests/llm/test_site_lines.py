@@ -36,6 +36,13 @@ def test_copies_keep_their_own_lines_and_lose_boilerplate(spark):
     assert got == {i: f"page {i}" if i < 100 else story for i, *_ in rows}
 
 
+def test_small_host_loses_its_boilerplate(spark):
+    docs = spark.createDataFrame([(i, f"menu\npage {i}\nnotice", "small") for i in range(3)] + [(3, "menu\nalone", "single")],
+                                 "doc_id long, text string, source string")
+    assert {r.doc_id: r.text for r in s.drop_boilerplate(docs).collect()} == {
+        0: "page 0", 1: "page 1", 2: "page 2", 3: "menu\nalone"}
+
+
 def test_visible_lines(spark):
     html = "<html><script>var t='</p>';</script><!-- x --><nav><a href='/a'>Home</a></nav><p>One <b>bold</b> line</p></html>"
     text = spark.range(1).select(s.visible_lines(F.lit(html))).first()[0]
