@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replaywatch.llm import (
-    benchmark_overlap, near_duplicates, packing, private_data, quality_rules, repeated_text, site_lines,
-    suffix_tree_lm, toxicity,
+    benchmark_overlap, byte_pairs, near_duplicates, packing, phrases, private_data, quality_rules, repeated_text,
+    resampling, site_lines, suffix_tree_lm, toxicity,
 )
 
 
@@ -97,3 +97,23 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats earlier text, and a checksum of what is left."""
     return repeated_text.remove_repeats(table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte-level BPE tokens of every document: their number, and checksums of the ids and of what they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    tokens = byte_pairs.encode_texts(table(spark, folder, "documents"), ranks)
+    return byte_pairs.decode_ids(tokens, ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def fixed_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(table(spark, folder, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts by single words, and the tenth drawn by it."""
+    return resampling.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"), max_words=1)

@@ -89,13 +89,15 @@ def slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int,
         i = min(j, n)
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_bounds(data: np.ndarray, offsets: np.ndarray,
+                apart: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of all words, and each document's first word number.
 
     ``offsets`` count from the start of ``data``; words never cross documents.
+    ``apart`` tells for each byte value whether it lies between words.
     """
     word = np.zeros(len(data) + 2, dtype=bool)
-    np.logical_not(IS_SPACE[data], out=word[1:-1])
+    np.logical_not(apart[data], out=word[1:-1])
     begins = word[1:-1] & ~word[:-2]
     ends = word[1:-1] & ~word[2:]
     inner = offsets[(offsets > 0) & (offsets < len(data))]
