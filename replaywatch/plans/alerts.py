@@ -51,8 +51,12 @@ def replay_alert_job(spark: SparkSession, folder: str) -> DataFrame:
     log = read_log(spark, folder)
     base = job_folder(spark, "replay_alerts")
     feeds = {1: os.path.join(base, "replay"), 2: os.path.join(base, "replay2")}
-    as_feed(RP.replay_requests(log), REPLAY_TOPIC).write.parquet(feeds[1])
-    as_feed(RP.replay_requests_reversed(log), REPLAY2_TOPIC).write.parquet(feeds[2])
+    for number, rows, topic in ((1, RP.replay_requests(log), REPLAY_TOPIC),
+                                (2, RP.replay_requests_reversed(log), REPLAY2_TOPIC)):
+        # Numbering reads its rows twice; stored rows spare it a second replay join.
+        found = os.path.join(base, f"rows-{number}")
+        rows.write.parquet(found)
+        as_feed(spark.read.schema(LOG_SCHEMA).parquet(found), topic).write.parquet(feeds[number])
     sink = os.path.join(base, "alerts")
     lines = alert_lines(read_stream(spark, feeds[1], LOG_SCHEMA), 1).unionByName(
         alert_lines(read_stream(spark, feeds[2], LOG_SCHEMA), 2))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from replaywatch.functions import correlation_key, request_path, response_body, utc_hour
 from replaywatch.schema import HEADERS_TYPE, REQUEST, RESPONSE
 from replaywatch.session import job_folder
+from replaywatch.sources.steps import read_steps, write_step
 from replaywatch.sources.tables import read_table
 
 LOG_RECORD_COLUMNS = ["key", "ts", "url", "action", "headers", "body", "status"]
@@ -55,17 +56,27 @@ def calls_to_log(calls: DataFrame) -> tuple[DataFrame, DataFrame]:
     return records, rejects
 
 
-def call_logging(spark: SparkSession, folder: str) -> DataFrame:
-    """Log records of the recorded calls, appended to a fresh log folder.
+def _fingerprint(calls: DataFrame) -> str:
+    """A name for a batch of calls that depends on its rows alone, whatever their order."""
+    row = F.xxhash64(*calls.columns)
+    n, total, mixed = calls.agg(F.count(F.lit(1)), F.sum(row.cast("decimal(20, 0)")), F.bit_xor(row)).first()
+    return f"{n}-{total or 0}-{mixed or 0}"
 
-    Calls without a usable path go to a rejects folder beside it. Returns the
-    records as written.
+
+def call_logging(spark: SparkSession, folder: str, target: str | None = None, batch: str | None = None) -> DataFrame:
+    """Append the log records of a batch of recorded calls to the log below ``target`` (default: a new one).
+
+    The log keeps the name of every batch it holds, so a batch that is run again, after a
+    failure or by mistake, adds nothing. ``batch`` names it; by default its name comes from
+    its rows. Calls without a usable path go to the rejects beside the log. Returns the
+    whole log.
     """
-    records, rejects = calls_to_log(read_table(spark, folder, "api_calls"))
-    base = job_folder(spark, "call_logging")
-    records.write.mode("append").parquet(os.path.join(base, "log"))
-    rejects.write.mode("append").parquet(os.path.join(base, "rejects"))
-    return spark.read.parquet(os.path.join(base, "log"))
+    calls = read_table(spark, folder, "api_calls")
+    records, rejects = calls_to_log(calls)
+    base, name = target or job_folder(spark, "call_logging"), batch or _fingerprint(calls)
+    write_step(rejects, os.path.join(base, "rejects"), name)
+    write_step(records, os.path.join(base, "log"), name)
+    return read_steps(spark, os.path.join(base, "log"), records.schema)
 
 
 def endpoint_sla_report(spark: SparkSession, folder: str, sla_ms: int = 250) -> DataFrame:

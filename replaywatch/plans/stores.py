@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from replaywatch.functions import from_millis, millis
 from replaywatch.operators import changelog as CL
 from replaywatch.operators import records as R
-from replaywatch.operators.sessions import merge_intervals
+from replaywatch.operators.sessions import merge_intervals, session_counts
 from replaywatch.session import job_folder
+from replaywatch.sources.steps import CarriedRows
 from replaywatch.sources.tables import read_log, read_table
 
 
@@ -34,13 +35,35 @@ def session_merge(spark: SparkSession, folder: str) -> DataFrame:
     return merge_session_tables(read_table(spark, folder, "session_store"))
 
 
-def changelog_apply(spark: SparkSession, folder: str) -> DataFrame:
-    """The session table rebuilt from its changelog, merged into a stored
-    table; returns the stored sessions."""
-    changes = read_table(spark, folder, "session_changes").distinct()
-    table = os.path.join(job_folder(spark, "changelog_apply"), "sessions")
-    CL.apply_changes(changes).write.mode("overwrite").parquet(table)
-    return spark.read.parquet(table).drop("last_seq")
+def stored_sessions(path: str) -> CarriedRows:
+    """The lasting session table at ``path``: each session's last change, deletes included."""
+    return CarriedRows(path, "key string, session_start timestamp, session_end timestamp, seq long, op string, n long",
+                       ["key", "session_start", "session_end"], "seq")
+
+
+def changelog_apply(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Merge a changelog into the session table at ``target`` (default: a new one) and return its sessions.
+
+    Only the sessions that the changes name are written. Changes may come in any order
+    and again in later runs: a session's last change by ``seq`` decides.
+    """
+    table = stored_sessions(target or os.path.join(job_folder(spark, "changelog_apply"), "sessions"))
+    table.write(CL.last_changes(read_table(spark, folder, "session_changes")), table.next_step(spark))
+    return CL.sessions_present(table.current(spark))
+
+
+def session_store_drift(spark: SparkSession, folder: str, gap_ms: int = 250) -> DataFrame:
+    """Sessions whose record count in the exported stores differs from a recount of the log.
+
+    A stored and a recounted session are the same if key and start are equal; a session
+    that only one side has shows null for the other.
+    """
+    stored = merge_session_tables(read_table(spark, folder, "session_export"), gap_ms)
+    recs = R.records(read_log(spark, folder), ["key"], dedupe=False)
+    counted = session_counts(recs, gap_ms, dedupe=True)
+    both = stored.select("key", "session_start", F.col("n").alias("stored_n")).join(
+        counted.select("key", "session_start", F.col("n").alias("log_n")), ["key", "session_start"], "full_outer")
+    return both.where(~F.col("stored_n").eqNullSafe(F.col("log_n")))
 
 
 def session_changelog(spark: SparkSession, folder: str) -> DataFrame:

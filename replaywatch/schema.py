@@ -92,5 +92,6 @@ TABLE_SCHEMAS = {
     "raw_records": RAW_SCHEMA,
     "api_calls": CALLS_SCHEMA,
     "session_store": SESSION_STORE_SCHEMA,
+    "session_export": SESSION_STORE_SCHEMA,
     "session_changes": SESSION_CHANGES_SCHEMA,
 }

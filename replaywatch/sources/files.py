@@ -1,4 +1,4 @@
-"""Listing folders on whatever filesystem the session writes to (local, HDFS,
+"""Listing folders and writing small files on whatever filesystem the session writes to (local, HDFS,
 object stores), through Hadoop's FileSystem API rather than the local OS."""
 
 from __future__ import annotations
@@ -23,3 +23,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small new file; fails if it exists."""
+    fs, p = _fs(spark, path)
+    stream = fs.create(p, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()

@@ -173,19 +173,3 @@ def unanswered_stream(log: DataFrame, delay: str, sla_ms: int = 250) -> DataFram
             & (resp["ret"] <= _micros(reqs["et"], sla_ms * 1000)))
     j = reqs.join(resp, cond, "left_outer")
     return j.where(F.col("rkey").isNull()).select(*[reqs[c] for c in LOG_COLUMNS])
-
-
-def session_fragment_stream(log: DataFrame, delay: str, gap_ms: int = 250,
-                            bucket_ms: int = MARKER_BUCKET_MS) -> DataFrame:
-    """Closed session pieces per (key, time bucket), for keys too busy for one
-    task: each bucket is sessionised on its own, so a session crossing a
-    bucket edge is written as two pieces. The pieces come from disjoint
-    inputs, so merging them (``plans.stores.merge_session_tables``: pieces
-    within the gap connect) gives exactly the sessions of the log; ``store``
-    names the bucket."""
-    events = keyed_events(log, delay).withColumn(
-        "_sb", F.floor(F.unix_millis("et") / F.lit(bucket_ms)))
-    s = events.groupBy("key", "_sb", F.session_window("et", f"{gap_ms} milliseconds")).agg(
-        F.count(F.lit(1)).alias("n"), F.max("et").alias("session_end"))
-    return s.select("key", F.col("_sb").cast("string").alias("store"),
-                    F.col("session_window.start").alias("session_start"), "session_end", "n")

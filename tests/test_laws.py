@@ -18,7 +18,7 @@ from replaywatch.sources import decode as D
 from replaywatch.sources.encode import encode
 from replaywatch.sources.tables import read_log, read_table
 from tests.compare import multiset, spark_rows
-from tests.helpers import GOLDEN, log_rows
+from tests.helpers import GOLDEN, at, log_rows
 
 
 def _same(a, b):
@@ -75,7 +75,7 @@ def test_session_start_with_tiny_buckets(spark, sf001):
 def test_changelog_replays_to_session_counts(spark, sf001):
     recs = R.records(read_log(spark, sf001), ["key"])
     changes = CL.session_changes(recs)
-    applied = CL.apply_changes(changes).drop("last_seq")
+    applied = CL.apply_changes(changes)
     assert _same(applied, S.session_counts(recs))
     # seq numbers each key's changes 1..n without gaps
     gaps = changes.groupBy("key").agg(F.count("*").alias("c"), F.max("seq").alias("m"),
@@ -83,11 +83,27 @@ def test_changelog_replays_to_session_counts(spark, sf001):
     assert gaps.where((F.col("c") != F.col("m")) | (F.col("lo") != 1)).count() == 0
 
 
-def test_apply_changes_is_idempotent(spark, sf001):
+def test_stored_sessions_are_the_same_after_a_rerun_and_in_any_split(spark, sf001, tmp_path):
+    once = stores.changelog_apply(spark, sf001, target=str(tmp_path / "a")).collect()
+    again = stores.changelog_apply(spark, sf001, target=str(tmp_path / "a"))
+    assert sorted(map(str, again.collect())) == sorted(map(str, once))
     changes = read_table(spark, sf001, "session_changes")
-    once = CL.apply_changes(changes)
-    twice = CL.apply_changes(changes, current=once)
-    assert _same(once, twice)
+    split = stores.stored_sessions(str(tmp_path / "b"))
+    split.merge_every = 2
+    for i in (2, 0, 1, 2, 3):
+        split.write(CL.last_changes(changes.where(F.col("seq") % 4 == i)), split.next_step(spark))
+    assert _same(CL.sessions_present(split.current(spark)), CL.apply_changes(changes))
+
+
+def test_a_deleted_session_stays_deleted(spark, tmp_path):
+    table = stores.stored_sessions(str(tmp_path / "sessions"))
+    # made-up changes for the test: a session that grew from one record to two
+    rows = [("a", 1, "upsert", at(0), at(0), 1), ("a", 2, "delete", at(0), at(0), None), ("a", 3, "upsert", at(0), at(9), 2)]
+    for delivery in (rows[:1], rows[1:], rows[:1]):
+        changes = spark.createDataFrame(delivery, "key string, seq long, op string, session_start timestamp, "
+                                                  "session_end timestamp, n long")
+        table.write(CL.last_changes(changes), table.next_step(spark))
+    assert [row.n for row in CL.sessions_present(table.current(spark)).collect()] == [2]
 
 
 def test_session_merge_is_a_recompute_in_any_grouping(spark, sf001):
