@@ -1,9 +1,9 @@
-"""Contiguous numbering of rows within large groups.
+"""Numbering and running totals within large groups.
 
 Giving rows of a topic partition consecutive offsets is a row number over the
 whole partition. Done as one window it puts the partition in one task; here
-rows are numbered inside (group, bucket) windows and each bucket adds the row
-count of all earlier buckets of its group, taken from a small per-bucket table.
+totals run inside (group, bucket) windows and each bucket adds the total of all
+earlier buckets of its group, taken from a small per-bucket table.
 """
 
 from __future__ import annotations
@@ -14,19 +14,27 @@ from pyspark.sql import functions as F
 from replaywatch.operators._plan import with_join_keys_set
 
 
-def number_rows(df: DataFrame, group: list[str], order: list, bucket: Column,
-                out: str = "n") -> DataFrame:
-    """Add ``out``: 0, 1, 2, ... within each ``group`` in ``order``.
+def running_total(df: DataFrame, group: list[str], order: list, bucket: Column, value: Column,
+                  out: str = "total") -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the rows of ``group`` up to and with this one, in ``order``.
 
     ``bucket`` must be non-decreasing along ``order`` within a group (for
     example a coarse function of the first order column); it only decides
     how the work is split.
     """
-    df = with_join_keys_set(df.withColumn("_nb", bucket), [*group, "_nb"])
-    inside = Window.partitionBy(*group, "_nb").orderBy(*order)
+    df = with_join_keys_set(df.withColumn("_nb", bucket).withColumn("_v", value), [*group, "_nb"])
+    inside = (Window.partitionBy(*group, "_nb").orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     before = Window.partitionBy(*group).orderBy("_nb").rowsBetween(Window.unboundedPreceding, -1)
-    df = df.withColumn("_in", F.row_number().over(inside) - 1)
-    counts = (df.groupBy(*group, "_nb").agg(F.count(F.lit(1)).alias("_c"))
+    df = df.withColumn("_in", F.sum("_v").over(inside))
+    totals = (df.groupBy(*group, "_nb").agg(F.sum("_v").alias("_c"))
                 .select(*group, "_nb", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_base")))
-    return (df.join(counts, [*group, "_nb"]).withColumn(out, F.col("_base") + F.col("_in"))
-              .drop("_nb", "_in", "_base"))
+    return (df.join(totals, [*group, "_nb"]).withColumn(out, F.col("_base") + F.col("_in"))
+              .drop("_nb", "_v", "_in", "_base"))
+
+
+def number_rows(df: DataFrame, group: list[str], order: list, bucket: Column,
+                out: str = "n") -> DataFrame:
+    """Add ``out``: 0, 1, 2, ... within each ``group`` in ``order``; see :func:`running_total`."""
+    numbered = running_total(df, group, order, bucket, F.lit(1).cast("long"), out)
+    return numbered.withColumn(out, F.col(out) - 1)

@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["commit_log", "raw_records", "api_calls", "session_store", "session_changes"]
+TABLES = ["commit_log", "raw_records", "api_calls", "session_store", "session_changes", "session_export"]
 
 
 def duck(folder: str, sql: str) -> list[tuple]:
