@@ -5,123 +5,150 @@ phrases one word shorter are, so each pass over the texts counts just those, and
 passes soon meet little. What was frequent reaches the tasks as a bitmap of fixed size
 over phrase hashes: a bit too many costs counting, never a wrong result.
 
-A task counts in a HAT-trie: hash containers for the rest of a phrase below a shallow
-trie of word numbers. A full container bursts into one for each next word. When the
-trie has grown too large, whole subtrees leave it as sorted runs; the runs of all tasks
-are merged by ranges of phrases, so that no frequent first word gathers in one task.
+A task counts in a HAT-trie: a trie of word numbers leads to hash containers, each for
+a range of neighbouring subtrees. A full container bursts into two, between subtrees.
+When the trie has grown too large, whole subtrees leave it as sorted runs; the runs of
+all tasks are merged by ranges of phrases, so that no frequent first word gathers in
+one task.
 """
 
 from __future__ import annotations
 
-import re
+import zlib
 from array import array
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from replaywatch.llm.storage import store
-from replaywatch.llm.texts import mix
+from replaywatch.llm.texts import RollingHash, flat_bytes, mix, word_bounds
 
 BLOCK_BYTES = 1 << 20
-TRIE_PHRASES = 400_000
-CONTAINER_PHRASES = 50_000
-TRIE_DEPTH = 2
-KNOWN_WORDS = 1_000_000
+TRIE_PHRASES = 300_000
+CONTAINER_PHRASES = 30_000
+KNOWN_WORDS = 300_000
 FILTER_BITS = 26
 RANK_PARTS = 64
 
-_CLOSE = b".,;:!?\n\x0b\x0c\r"
-_TOKENS = re.compile(rb"[^ \t.,;:!?\n-\r]+|[.,;:!?\n-\r]+")
-_CLOSES = re.compile(rb"[.,;:!?\n-\r]")
+# Marks and line ends close a piece; they become newlines, A-Z small letters and tabs spaces.
+_CLOSES = b".,;:!?\n\x0b\x0c\r"
+_PLAIN = bytes.maketrans(_CLOSES + b"\tABCDEFGHIJKLMNOPQRSTUVWXYZ", b"\n" * len(_CLOSES) + b" abcdefghijklmnopqrstuvwxyz")
+_APART = np.isin(np.arange(256), [10, 32])
+_WORD = np.int64((1 << 32) - 1)
 _COUNTS = "lang string, phrase string, n long"
 
 
-class Branch(dict):
-    """A trie node that has burst: the next word's number leads to its subtree."""
-
-
 class PhraseTrie:
-    """Counts of phrases of one length, given as tuples of word numbers."""
+    """Counts of phrases, each given as the number of its trie node above 32 bits and that of its last word below."""
 
-    def __init__(self, container_phrases: int = CONTAINER_PHRASES, depth: int = TRIE_DEPTH):
-        self._limit, self._depth = container_phrases, depth
-        self._root: dict = {}
+    def __init__(self, container_phrases: int = CONTAINER_PHRASES):
+        self._limit = container_phrases
+        self._starts = [0]
+        self._containers: list[Counter] = [Counter()]
         self.size = 0
 
-    def add(self, counts: dict[tuple[int, ...], int]) -> None:
-        for phrase, n in counts.items():
-            parent, node, depth = None, self._root, 0
-            while type(node) is Branch:
-                parent, node = node, node.setdefault(phrase[depth], {})
-                depth += 1
-            rest = phrase[depth:]
-            if rest in node:
-                node[rest] += n
-                continue
-            node[rest] = n
-            self.size += 1
-            if len(node) > self._limit and depth < self._depth and len(rest) > 1:
-                self._burst(parent, phrase[depth - 1] if depth else None, node)
-
-    def _burst(self, parent: dict | None, word: int | None, node: dict) -> None:
-        branch = Branch()
-        for rest, n in node.items():
-            branch.setdefault(rest[0], {})[rest[1:]] = n
-        if parent is None:
-            self._root = branch
-        else:
-            parent[word] = branch
-
-    def _containers(self, node: dict, prefix: tuple[int, ...], parent: dict | None) -> Iterator[tuple]:
-        if type(node) is Branch:
-            for word, child in node.items():
-                yield from self._containers(child, (*prefix, word), node)
-        else:
-            yield prefix, node, parent
-
-    def spill(self, keep: int = 0) -> Iterator[tuple[tuple[int, ...], dict]]:
-        """Take subtrees out, largest first, until at most ``keep`` phrases are left."""
-        found = sorted(self._containers(self._root, (), None), key=lambda part: -len(part[1]))
-        for prefix, node, parent in found:
-            if self.size <= keep or not node:
+    def add(self, phrases: np.ndarray) -> None:
+        phrases = np.sort(phrases)
+        ends = np.searchsorted(phrases, [*self._starts[1:], np.iinfo(np.int64).max]).tolist()
+        full, start = [], 0
+        for i, end in enumerate(ends):
+            if start < end:
+                held = self._containers[i]
+                self.size -= len(held)
+                held.update(phrases[start:end].tolist())
+                self.size += len(held)
+                if len(held) > self._limit:
+                    full.append(i)
+            start = end
+        for i in reversed(full):
+            self._burst(i)
+
+    def _burst(self, i: int) -> None:
+        """Split a container in two near its middle, unless it is a single node's."""
+        held = self._containers[i]
+        nodes = np.sort(np.fromiter(held, np.int64, len(held)) >> 32)
+        middle = nodes[len(nodes) // 2]
+        if middle == nodes[0]:
+            middle = nodes[bisect_right(nodes, middle)] if nodes[-1] > middle else None
+        if middle is not None:
+            start = int(middle) << 32
+            upper = Counter({phrase: n for phrase, n in held.items() if phrase >= start})
+            for phrase in upper:
+                del held[phrase]
+            self._starts.insert(i + 1, start)
+            self._containers.insert(i + 1, upper)
+
+    def spill(self, keep: int = 0) -> Iterator[dict[int, int]]:
+        """Take the subtrees of whole containers out, largest first, until at most ``keep`` phrases are left."""
+        for i in sorted(range(len(self._containers)), key=lambda i: -len(self._containers[i])):
+            if self.size <= keep:
                 break
-            if parent is None:
-                self._root = {}
-            else:
-                del parent[prefix[-1]]
-            self.size -= len(node)
-            yield prefix, node
+            held, self._containers[i] = self._containers[i], Counter()
+            self.size -= len(held)
+            yield held
 
 
-class Words(dict):
-    """Numbers for the words of one language; -1 for what no counted phrase can hold."""
+class Words:
+    """Numbers for the words of one language and for the trie nodes of their sequences."""
 
-    def __init__(self, lang: str, frequent: np.ndarray | None):
-        super().__init__()
-        self._lang, self._frequent = lang.encode() + b"\t", frequent
+    def __init__(self) -> None:
         self.listed: list[bytes] = []
-        self.hashes = array("Q")
-
-    def __missing__(self, word: bytes) -> int:
-        number = -1
-        if word[0] not in _CLOSE:
-            key = xxhash.xxh3_64_intdigest(self._lang + word)
-            at = key >> 64 - FILTER_BITS
-            if self._frequent is None or int(self._frequent[at >> 6]) >> (at & 63) & 1:
-                number = len(self.listed)
-                self.listed.append(word)
-                self.hashes.append(key)
-        self[word] = number
-        return number
-
-
-def phrase_hashes(words: np.ndarray) -> np.ndarray:
+        self._numbers: dict[int, int] = {}
+        self._nodes: dict[int, int] = {}
+        self._paths = array("q")
+
+    def __len__(self) -> int:
+        return len(self.listed)
+
+    def numbers(self, text: bytes, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """The numbers of the words at ``starts``; each distinct one is looked up once."""
+        distinct, first, place = np.unique(hashes, return_index=True, return_inverse=True)
+        found = []
+        for key, a, b in zip(distinct.tolist(), starts[first].tolist(), ends[first].tolist()):
+            if (number := self._numbers.get(key)) is None:
+                number = self._numbers[key] = len(self.listed)
+                self.listed.append(text[a:b])
+            found.append(number)
+        return np.array(found, dtype=np.int64)[place]
+
+    def _node(self, path: int) -> int:
+        """The number of the trie node that a word leads to from another node."""
+        if (node := self._nodes.get(path)) is None:
+            node = self._nodes[path] = len(self._paths)
+            self._paths.append(path)
+        return node
+
+    def pack(self, columns: list[np.ndarray]) -> np.ndarray:
+        """Phrases, given as one column of word numbers for each place, as single numbers."""
+        node = columns[0] if len(columns) > 1 else np.int64(0)
+        for words in columns[1:-1]:
+            paths, place = np.unique(node << 32 | words, return_inverse=True)
+            node = np.fromiter(map(self._node, paths.tolist()), np.int64, len(paths))[place]
+        return node << 32 | columns[-1]
+
+    def unpack(self, phrases: np.ndarray, n_words: int) -> pa.Array:
+        """The phrases as text, from their single numbers."""
+        listed, columns = pa.array(self.listed, pa.binary()), [phrases & _WORD]
+        node = phrases >> 32
+        for _ in range(n_words - 2):
+            path = np.array(self._paths, dtype=np.int64)[node]
+            columns.append(path & _WORD)
+            node = path >> 32
+        columns += [node] if n_words > 1 else []
+        return pc.binary_join_element_wise(*(listed.take(pa.array(c)) for c in reversed(columns)), b" ").cast(pa.string())
+
+
+def _word_hashes(lang: str, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return mix(RollingHash(data).of(starts, ends) ^ np.uint64(zlib.crc32(lang.encode())))
+
+
+def _phrase_hashes(words: np.ndarray) -> np.ndarray:
     """Hashes of phrases from those of their words, one phrase to a row; a single word keeps its own."""
     out = words[:, 0]
     for column in words.T[1:]:
@@ -142,13 +169,14 @@ def frequent_bitmap(counts: DataFrame, n_words: int) -> np.ndarray:
     """
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [xxhash.xxh3_64_intdigest(lang + b"\t" + word)
-                    for lang, phrase in zip(batch.column("lang").cast(pa.binary()).to_pylist(),
-                                            batch.column("phrase").cast(pa.binary()).to_pylist())
-                    for word in phrase.split(b" ")]
-            at = phrase_hashes(np.array(keys, dtype=np.uint64).reshape(-1, n_words)) >> np.uint64(64 - FILTER_BITS)
-            yield pa.RecordBatch.from_arrays([pa.array((at >> np.uint64(6)).astype(np.int64)),
-                                              pa.array((np.uint64(1) << (at & np.uint64(63))).view(np.int64))], ["at", "bits"])
+            langs = batch.column("lang")
+            for lang in langs.unique().to_pylist():
+                data, offsets = flat_bytes(batch.column("phrase").filter(pc.equal(langs, lang)))
+                starts, ends, _ = word_bounds(data, offsets - offsets[0], _APART)
+                keys = _phrase_hashes(_word_hashes(lang, data, starts, ends).reshape(-1, n_words))
+                at = keys >> np.uint64(64 - FILTER_BITS)
+                yield pa.RecordBatch.from_arrays([pa.array((at >> np.uint64(6)).astype(np.int64)),
+                                                  pa.array((np.uint64(1) << (at & np.uint64(63))).view(np.int64))], ["at", "bits"])
 
     found = counts.mapInArrow(placed, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
     bitmap = np.zeros(1 << FILTER_BITS - 6, dtype=np.uint64)
@@ -157,13 +185,13 @@ def frequent_bitmap(counts: DataFrame, n_words: int) -> np.ndarray:
 
 
 def _blocks(texts: pa.Array) -> Iterator[bytes]:
-    """The texts with a newline after each, about BLOCK_BYTES at a time; long ones are cut where a piece ends."""
+    """The texts in plain form with a newline between them, about BLOCK_BYTES at a time; long ones are cut at newlines."""
     held, size = [], 0
     for text in texts:
-        rest = text.as_py()
-        while len(rest) > BLOCK_BYTES and (cut := _CLOSES.search(rest, BLOCK_BYTES)):
-            yield rest[:cut.start()]
-            rest = rest[cut.end():]
+        rest = text.as_py().translate(_PLAIN)
+        while len(rest) > BLOCK_BYTES and (cut := rest.find(b"\n", BLOCK_BYTES)) >= 0:
+            yield rest[:cut]
+            rest = rest[cut + 1:]
         held.append(rest)
         size += len(rest)
         if size > BLOCK_BYTES:
@@ -172,30 +200,39 @@ def _blocks(texts: pa.Array) -> Iterator[bytes]:
     yield b"\n".join(held)
 
 
-def _occurrences(words: Words, block: bytes, n_words: int, parts: np.ndarray | None) -> Counter:
-    """The phrases of a block whose shorter parts are all frequent, with their counts."""
-    tokens = _TOKENS.findall(block.lower())
-    ids = np.fromiter(map(words.__getitem__, tokens), np.int64, len(tokens))
-    n = max(len(ids) - n_words + 1, 0)
-    whole = np.ones(n, dtype=bool)
-    for j in range(n_words):
-        whole &= ids[j:j + n] >= 0
+def _occurrences(words: Words, lang: str, text: bytes, n_words: int, words_met: np.ndarray | None,
+                 parts_met: np.ndarray | None) -> np.ndarray:
+    """The phrases of a block whose words and shorter parts are all frequent, as single numbers."""
+    data = np.frombuffer(text, dtype=np.uint8)
+    starts, ends, _ = word_bounds(data, np.array([0, len(data)]), _APART)
+    keys = _word_hashes(lang, data, starts, ends)
+    n = max(len(keys) - n_words + 1, 0)
+    piece = np.cumsum(data == 10, dtype=np.int32)[starts]
+    whole = piece[:n] == piece[len(keys) - n:]
+    if words_met is not None:
+        met = _met(words_met, keys)
+        for j in range(n_words):
+            whole &= met[j:j + n]
     at = np.flatnonzero(whole)
-    if parts is not None and len(at):
-        keys = np.frombuffer(words.hashes, dtype=np.uint64)[ids]
+    if parts_met is not None:
         columns = np.stack([keys[at + j] for j in range(n_words)], axis=1)
-        at = at[_met(parts, phrase_hashes(columns[:, :-1])) & _met(parts, phrase_hashes(columns[:, 1:]))]
-    return Counter(zip(*(ids[at + j].tolist() for j in range(n_words))))
+        at = at[_met(parts_met, _phrase_hashes(columns[:, :-1])) & _met(parts_met, _phrase_hashes(columns[:, 1:]))]
+    held = np.zeros(len(keys), dtype=bool)
+    for j in range(n_words):
+        held[at + j] = True
+    held = np.flatnonzero(held)
+    numbers = np.zeros(len(keys), dtype=np.int64)
+    numbers[held] = words.numbers(text, starts[held], ends[held], keys[held])
+    return words.pack([numbers[at + j] for j in range(n_words)])
 
 
-def _run(lang: str, words: Words, prefix: tuple[int, ...], node: dict) -> pa.RecordBatch:
-    """One subtree as rows sorted by phrase."""
-    listed = words.listed
-    start = [listed[i] for i in prefix]
-    rows = sorted((b" ".join((*start, *(listed[i] for i in rest))), n) for rest, n in node.items())
-    phrases = pa.array([phrase for phrase, _ in rows], pa.binary()).cast(pa.string())
-    return pa.RecordBatch.from_arrays([pa.array([lang] * len(rows), pa.string()), phrases,
-                                       pa.array([n for _, n in rows], pa.int64())], ["lang", "phrase", "n"])
+def _run(lang: str, words: Words, held: dict[int, int], n_words: int) -> pa.RecordBatch:
+    """Counts that leave the trie, as rows sorted by phrase."""
+    phrases = words.unpack(np.fromiter(held, np.int64, len(held)), n_words)
+    order = pc.sort_indices(phrases)
+    counts = pa.array(np.fromiter(held.values(), np.int64, len(held)))
+    return pa.RecordBatch.from_arrays([pa.repeat(lang, len(held)), phrases.take(order), counts.take(order)],
+                                      ["lang", "phrase", "n"])
 
 
 def count_phrases(docs: DataFrame, n_words: int, words_met: np.ndarray | None = None,
@@ -211,18 +248,18 @@ def count_phrases(docs: DataFrame, n_words: int, words_met: np.ndarray | None =
             for lang in langs.unique().to_pylist():
                 for block in _blocks(texts.filter(pc.equal(langs, lang))):
                     if lang not in tries:
-                        tries[lang] = Words(lang, words_met), PhraseTrie()
+                        tries[lang] = Words(), PhraseTrie()
                     words, trie = tries[lang]
-                    trie.add(_occurrences(words, block, n_words, parts_met))
+                    trie.add(_occurrences(words, lang, block, n_words, words_met, parts_met))
                     full = len(words) > KNOWN_WORDS
                     if full or trie.size > TRIE_PHRASES:
                         for part in trie.spill(0 if full else TRIE_PHRASES // 2):
-                            yield _run(lang, words, *part)
+                            yield _run(lang, words, part, n_words)
                     if full:
                         del tries[lang]
         for lang, (words, trie) in tries.items():
             for part in trie.spill():
-                yield _run(lang, words, *part)
+                yield _run(lang, words, part, n_words)
 
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang")
     return docs.select(lang, "text").mapInArrow(counted, _COUNTS)

@@ -2,10 +2,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from replaywatch.llm import phrases
-from replaywatch.llm.phrases import PhraseTrie, collocations, rank_phrases
+from replaywatch.llm.phrases import PhraseTrie, Words, collocations, rank_phrases
 
 
 def _plain(docs, most, least, covered, top):
@@ -51,25 +53,32 @@ def test_equals_a_plain_version(spark, covered):
     assert {tuple(row) for row in found} == _plain(docs, 5, 12, covered, 40)
 
 
-def test_small_tries_and_blocks_spill_the_same_counts(monkeypatch):
-    rng = random.Random(1)
-    counts, spilled, trie = Counter(), Counter(), PhraseTrie(container_phrases=5)
+def test_tries_burst_and_spill_without_losing_counts():
+    rng = np.random.default_rng(1)
+    words, trie, counts, spilled = Words(), PhraseTrie(container_phrases=5), Counter(), Counter()
+    listed = [b"a", b"b", b"c d", b"e", b"f", b"g"]
+    starts, ends = np.array([0, 1, 2, 5, 6, 7]), np.array([1, 2, 5, 6, 7, 8])
+    numbers = words.numbers(b"".join(listed), starts, ends, np.arange(6, dtype=np.uint64))
+
+    def take(keep):
+        for held in trie.spill(keep):
+            spilled.update(dict(zip(words.unpack(np.array(list(held)), 4).to_pylist(), held.values())))
+
     for _ in range(60):
-        block = Counter(tuple(rng.randrange(6) for _ in range(4)) for _ in range(40))
-        counts.update(block)
-        trie.add(block)
+        block = rng.integers(0, 6, (4, 40))
+        counts.update(b" ".join(listed[i] for i in phrase).decode() for phrase in block.T)
+        trie.add(words.pack(list(numbers[block])))
         if trie.size > 200:
-            spilled.update({(*prefix, *rest): n for prefix, node in trie.spill(100) for rest, n in node.items()})
+            take(100)
             assert trie.size <= 100
-    spilled.update({(*prefix, *rest): n for prefix, node in trie.spill() for rest, n in node.items()})
-    assert spilled == counts and trie.size == 0
+    take(0)
+    assert spilled == counts and trie.size == 0 and len(trie._containers) > 10
 
 
 def test_long_texts_are_cut_where_pieces_end(monkeypatch):
-    import pyarrow as pa
-
     monkeypatch.setattr(phrases, "BLOCK_BYTES", 10)
     blocks = list(phrases._blocks(pa.array([b"one two three, four five. six", b"a", b"x" * 30], pa.large_binary())))
+    assert len(blocks) > 3
     assert b"\n".join(blocks).replace(b"\n", b" ").split() == b"one two three  four five  six a".split() + [b"x" * 30]
 
 
