@@ -143,15 +143,18 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns, whose text contains no test item."""
+    """The rows of ``docs``, all columns, whose text contains no test item.
+
+    Only texts go to Python, and one boolean for each comes back.
+    """
     def clean(items: Items):
-        def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                keep = np.ones(batch.num_rows, dtype=bool)
-                keep[[text for text, *_ in overlaps(batch.column("text"), items)]] = False
-                yield batch.filter(pa.array(keep))
-        return kept
+        def kept(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                keep = np.ones(len(texts), dtype=bool)
+                keep[[text for text, *_ in overlaps(texts, items)]] = False
+                yield pa.array(keep)
+        return F.arrow_udf(kept, "boolean")
 
     for items in _blocks(benchmark):
-        docs = docs.mapInArrow(clean(items), docs.schema)
+        docs = docs.filter(clean(items)(F.col("text").cast("string")))
     return docs

@@ -215,10 +215,13 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, all columns, whose text scores below ``threshold``."""
-    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``docs``, all columns, whose text scores below ``threshold``.
+
+    Only texts go to Python, and one boolean for each comes back.
+    """
+    def kept(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scores = _scorer(model)
-        for batch in batches:
-            yield batch.filter(pa.array(scores(batch.column("text")) < threshold))
+        for texts in batches:
+            yield pa.array(scores(texts) < threshold)
 
-    return docs.mapInArrow(kept, docs.schema)
+    return docs.filter(F.arrow_udf(kept, "boolean")(F.col("text").cast("string")))

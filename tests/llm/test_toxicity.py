@@ -48,3 +48,17 @@ def test_odd_rows_and_no_labels(spark):
     assert toxicity.score(docs.limit(0), model).count() == 0
     empty = toxicity.fit(docs, labels.limit(0))
     assert all(r.score < 0.5 for r in toxicity.score(docs, empty).collect())
+
+
+def test_dropping_keeps_the_other_rows_whole(spark):
+    rows = corpus(4, 300)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, score long")
+    model = toxicity.fit(docs, docs.selectExpr("doc_id", "score toxic"))
+    # repeated rows, null and empty texts, and a column named like the score
+    table = docs.union(docs.limit(3)).union(spark.createDataFrame([(None, None, 7), (900, "", 8)], docs.schema))
+    scores = {r.doc_id: r.score for r in toxicity.score(table, model).collect()}
+    kept = toxicity.drop_toxic(table, model)
+    assert kept.columns == table.columns
+    assert sorted(map(str, kept.collect())) == sorted(str(row) for row in table.collect() if scores[row.doc_id] < 0.5)
+    assert 150 < kept.count() < 250
+    assert toxicity.drop_toxic(table.limit(0), model).count() == 0
