@@ -38,9 +38,8 @@ def with_next_response(log: DataFrame, request_columns: list[str],
     Requests keep ``request_columns``; responses travel in a narrow form (key,
     time, status, position) and are dropped after the lookup. Redelivered
     responses cannot change the earliest one, so they are not removed. With
-    ``wide`` (payload columns kept) request copies are removed from the result
-    rather than before the lookup, so the wide rows are not
-    shuffled by position before the lookup.
+    ``wide`` (payload columns kept) request copies stay in: the caller removes them
+    once it has picked its rows, so that few wide rows are shuffled by position.
     """
     cols = list(dict.fromkeys(["key", "action", "status", *request_columns]))
     reqs = R.records(log, cols, action=REQUEST, dedupe=False)
@@ -51,8 +50,6 @@ def with_next_response(log: DataFrame, request_columns: list[str],
     out = nearest_events(reqs.unionByName(resp), [Lookup("resp", _response_struct(), "next")],
                          dedupe=not wide)
     out = out.where(_is(REQUEST))
-    if wide:
-        out = out.dropDuplicates(R.POSITION)
     return out.drop(*[c for c in ("action", "status") if c not in request_columns])
 
 
@@ -76,7 +73,7 @@ def unanswered_requests(log: DataFrame, sla_ms: int = DEFAULT_SLA_MS,
     cols = columns or LOG_COLUMNS
     r = with_next_response(log, cols, wide=True)
     answered = F.col("resp").isNotNull() & (F.col("resp.t") - F.col("t") <= F.lit(sla_ms))
-    return r.where(~answered).select(*cols)
+    return r.where(~answered).dropDuplicates(R.POSITION).select(*cols)
 
 
 def _with_request_neighbours(log: DataFrame, columns: list[str]) -> DataFrame:
