@@ -112,7 +112,7 @@ class Vocabulary:
         self.tokens = [b""] * (max(ranks.values(), default=-1) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
-        self._merged: dict[bytes, list[int]] = {}
+        self._merged: dict[bytes, bytes] = {}
         listed = list(ranks)
         self._ids = np.array([ranks[token] for token in listed], dtype=np.int32)
         lengths = np.array(list(map(len, listed)), dtype=np.int64)
@@ -234,11 +234,11 @@ class Vocabulary:
         for start, end in zip(starts[missed].tolist(), ends[missed].tolist()):
             word = text[start:end]
             if (own := merged.get(word)) is None:
-                own = self.merge(word)
+                own = np.array(self.merge(word), dtype=np.int32).tobytes()
                 if len(word) <= CACHED_LENGTH:
                     merged[word] = own
             parts.append(own)
-        counts[missed] = list(map(len, parts))
+        counts[missed] = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
         places = np.cumsum(counts) - counts
         out = np.empty(places[-1], dtype=np.int32)
         known = np.flatnonzero(ids >= 0)
@@ -246,7 +246,7 @@ class Vocabulary:
         if parts:
             sizes = counts[missed]
             inner = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            out[np.repeat(places[missed], sizes) + inner] = [i for own in parts for i in own]
+            out[np.repeat(places[missed], sizes) + inner] = np.frombuffer(b"".join(parts), dtype=np.int32)
         return out, places[first]
 
 
