@@ -19,7 +19,7 @@ from replaywatch.operators import replay as RP
 from replaywatch.operators.sessions import DEFAULT_GAP_MS
 from replaywatch.schema import LOG_COLUMNS, LOG_SCHEMA
 from replaywatch.session import job_folder
-from replaywatch.sources.files import list_names
+from replaywatch.sources.files import exists, list_names
 from replaywatch.sources.tables import read_log
 
 
@@ -64,6 +64,32 @@ def replace_dates(df: DataFrame, path: str, date_col: str, start: dt.date | None
         empty.write.mode("overwrite").parquet(f"{path}/{name}")
 
 
+def _fingerprints(rows: DataFrame, date_col: str, name: str) -> DataFrame:
+    """A checksum of each date's rows, whatever their order."""
+    row = F.xxhash64(*sorted(rows.columns))
+    return rows.groupBy(date_col).agg(
+        F.struct(F.count(F.lit(1)), F.sum(row.cast("decimal(20, 0)")), F.bit_xor(row)).alias(name))
+
+
+def update_dates(rows: DataFrame, path: str, date_col: str) -> None:
+    """Make the table at ``path`` hold exactly ``rows``, writing only dates whose rows changed.
+
+    ``rows`` are read more than once, so they should be stored; they must hold no map column.
+    """
+    spark = rows.sparkSession
+    if not exists(spark, path):
+        write_by_date(rows, path, date_col)
+        return
+    stored = _fingerprints(spark.read.schema(rows.schema).parquet(path), date_col, "before")
+    both = _fingerprints(rows, date_col, "now").join(stored, date_col, "full_outer")
+    changed = both.where(~F.col("now").eqNullSafe(F.col("before"))).select(date_col, F.col("now").isNull()).collect()
+    for day in (day for day, gone in changed if gone):
+        replace_dates(rows.limit(0), path, date_col, day, day)
+    days = [day for day, gone in changed if not gone]
+    if days:
+        write_by_date(rows.where(F.col(date_col).isin(days)), path, date_col)
+
+
 def dedup_log(log: DataFrame) -> DataFrame:
     """One row per log position with ``log_date``, the UTC date of ``ts``."""
     return R.distinct_positions(log).select(utc_date("ts").alias("log_date"), *LOG_COLUMNS)

@@ -15,10 +15,9 @@ from replaywatch.functions import from_millis, utc_date
 from replaywatch.operators import records as R
 from replaywatch.operators.asof import Lookup, nearest_events
 from replaywatch.operators.neighbours import with_session_start
-from replaywatch.plans.backfill import replace_dates, write_by_date
+from replaywatch.plans.backfill import update_dates
 from replaywatch.schema import REQUEST, RESPONSE
 from replaywatch.session import job_folder
-from replaywatch.sources.files import exists
 from replaywatch.sources.tables import read_log
 
 CALL_TABLE = ("call_date date, key string, started_at timestamp, ended_at timestamp, requests long, responses long, "
@@ -50,13 +49,6 @@ def calls_in_log(log: DataFrame, idle_ms: int = 60_000) -> DataFrame:
         "url", "body", "latency_ms", "status")
 
 
-def _fingerprints(calls: DataFrame, name: str) -> DataFrame:
-    """A checksum of each date's calls, whatever their order."""
-    row = F.xxhash64(*sorted(calls.columns))
-    return calls.groupBy("call_date").agg(
-        F.struct(F.count(F.lit(1)), F.sum(row.cast("decimal(20, 0)")), F.bit_xor(row)).alias(name))
-
-
 def call_table_job(spark: SparkSession, folder: str, target: str | None = None, idle_ms: int = 60_000) -> DataFrame:
     """Bring the call table at ``target`` (default: a new one) up to date with the log, and return it.
 
@@ -68,15 +60,5 @@ def call_table_job(spark: SparkSession, folder: str, target: str | None = None,
     table, staged = target or os.path.join(base, "calls"), os.path.join(base, "staged")
     calls_in_log(read_log(spark, folder), idle_ms).write.parquet(staged)
     calls = spark.read.schema(CALL_TABLE).parquet(staged)
-    if exists(spark, table):
-        stored = _fingerprints(spark.read.schema(CALL_TABLE).parquet(table), "before")
-        both = _fingerprints(calls, "now").join(stored, "call_date", "full_outer")
-        changed = both.where(~F.col("now").eqNullSafe(F.col("before"))).select("call_date", F.col("now").isNull()).collect()
-        for day in (day for day, gone in changed if gone):
-            replace_dates(calls.limit(0), table, "call_date", day, day)
-        days = [day for day, gone in changed if not gone]
-        if days:
-            write_by_date(calls.where(F.col("call_date").isin(days)), table, "call_date")
-    else:
-        write_by_date(calls, table, "call_date")
+    update_dates(calls, table, "call_date")
     return spark.read.schema(CALL_TABLE).parquet(table).select(*calls.columns)

@@ -7,7 +7,7 @@ what runs along a process's time is computed in time buckets with carried values
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replaywatch.functions import from_millis
@@ -93,3 +93,38 @@ def peak_open_calls(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("opened").alias("calls"), F.max(F.struct("open", (-F.col("at")).alias("at"))).alias("peak")).select(
         "prefix", F.timestamp_micros(F.col("hour") * HOUR_US).alias("hour"), "calls", F.col("peak.open").alias("peak"),
         F.timestamp_micros(-F.col("peak.at")).alias("peak_at"))
+
+
+def sla_by_load(spark: SparkSession, folder: str, sla_ms: int = 250, horizon_ms: int = 60_000) -> DataFrame:
+    """Requests by the number of other calls their process had open: how many, how many late, and their mean latency.
+
+    A call is open from its request up to, but not including, its answer within
+    ``horizon_ms``; without an answer it is never open.
+    """
+    requests = with_next_response(read_log(spark, folder), ["key"]).where(F.col("key").rlike(_KEY))
+    wait = F.col("resp.t") - F.col("t")
+    requests = requests.select(F.regexp_extract("key", _KEY, 1).alias("prefix"), "t",
+                               F.when(wait <= horizon_ms, wait).alias("latency"))
+    opens = F.coalesce(F.col("latency") > 0, F.lit(False))
+    changes = requests.select("prefix", F.inline(F.array_compact(F.array(
+        F.struct(F.col("t").alias("at"), opens.cast("long").alias("change"), opens.alias("opens"),
+                 F.lit(1).alias("requests"), "latency"),
+        F.when(opens, F.struct((F.col("t") + F.col("latency")).alias("at"), F.lit(-1).cast("long").alias("change"),
+                               F.lit(False).alias("opens"), F.lit(0).alias("requests"),
+                               F.lit(None).cast("long").alias("latency")))))))
+
+    def tally(own: Column, others: int) -> Column:
+        """Requests of one moment that are, or aren't, open themselves; the former don't count themselves."""
+        request = own & (F.col("requests") > 0)
+        in_time = F.coalesce(F.col("latency") <= sla_ms, F.lit(False))
+        return F.struct(F.lit(others).alias("itself"), F.count_if(request).alias("requests"),
+                        F.count_if(request & ~in_time).alias("late"), F.count(F.when(request, F.col("latency"))).alias("answered"),
+                        F.sum(F.when(request, F.col("latency"))).alias("latency"))
+
+    moments = changes.groupBy("prefix", "at").agg(
+        F.sum("change").alias("change"), F.array(tally(F.col("opens"), 1), tally(~F.col("opens"), 0)).alias("tallies"))
+    swept = running_total(moments, ["prefix"], ["at"], F.floor(F.col("at") / BUCKET_MS), F.col("change"), "open")
+    return swept.select("open", F.inline("tallies")).where("requests > 0").groupBy(
+        (F.col("open") - F.col("itself")).alias("load")).agg(
+        F.sum("requests").alias("requests"), F.sum("late").alias("late"),
+        F.try_divide(F.sum("latency"), F.sum("answered")).alias("mean_latency_ms"))

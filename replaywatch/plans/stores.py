@@ -7,10 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replaywatch.functions import from_millis, millis
+from replaywatch.functions import from_millis, millis, utc_date
 from replaywatch.operators import changelog as CL
 from replaywatch.operators import records as R
 from replaywatch.operators.sessions import merge_intervals, session_counts
+from replaywatch.plans.backfill import update_dates
 from replaywatch.session import job_folder
 from replaywatch.sources.steps import CarriedRows
 from replaywatch.sources.tables import read_log, read_table
@@ -52,6 +53,22 @@ def changelog_apply(spark: SparkSession, folder: str, target: str | None = None)
     return CL.sessions_present(table.current(spark))
 
 
+def session_history_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Bring the history of the session table at ``target`` (default: a new one) up to date, and return it.
+
+    Each count of a session is valid from the moment its change took effect until the
+    session's next change did, so a filter on both gives the table as of any moment. A
+    rerun over the same changes writes nothing; late changes rewrite the dates they touch.
+    """
+    base = job_folder(spark, "session_history")
+    table, staged = target or os.path.join(base, "history"), os.path.join(base, "staged")
+    history = CL.session_history(read_table(spark, folder, "session_changes"))
+    history.withColumn("valid_from_date", utc_date("valid_from")).write.parquet(staged)
+    rows = spark.read.parquet(staged)
+    update_dates(rows, table, "valid_from_date")
+    return spark.read.schema(rows.schema).parquet(table).select(*history.columns)
+
+
 def session_store_drift(spark: SparkSession, folder: str, gap_ms: int = 250) -> DataFrame:
     """Sessions whose record count in the exported stores differs from a recount of the log.
 
