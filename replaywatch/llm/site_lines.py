@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from replaywatch.llm.storage import store
+
 MAX_SHARE = 0.1
-# Pages that must share a line before it can recur at all; the share decides on the rest.
-MIN_PAGES = 2
+# Pages taken off a line's count, as a few may share it by chance; this only matters on small hosts.
+CHANCE_PAGES = 1.5
 
 
 def _key(line: Column) -> Column:
@@ -34,12 +36,16 @@ def frequent_lines(pages: DataFrame, host: str, text: str) -> DataFrame:
     """
     pages = pages.select(F.col(host).alias("site"), F.xxhash64(text).alias("page"),
                          _keys(F.split(F.col(text), "\n")).alias("lines")).filter("site is not null")
-    pages = pages.dropDuplicates(["site", "page"])
-    totals = pages.groupBy("site").agg(F.count("*").alias("n_pages"))
-    counts = (pages.select("site", F.explode("lines").alias("line"))
-              .groupBy("site", "line").agg(F.count("*").alias("n")).filter(F.col("n") >= MIN_PAGES))
-    return (counts.join(totals, "site").filter(F.col("n") > MAX_SHARE * F.col("n_pages"))
-            .groupBy("site").agg(F.collect_list("line").alias("frequent")))
+    # A null entry on every page counts the pages of a host along with its lines, in one reading of the texts.
+    entries = F.concat(F.array(F.lit(None).cast("long")), "lines")
+    counts = store(pages.dropDuplicates(["site", "page"]).select("site", F.explode(entries).alias("line"))
+                   .groupBy("site", "line").agg(F.count("*").alias("n"))
+                   .filter(F.col("line").isNull() | (F.col("n") > CHANCE_PAGES)), "line-counts")
+    totals = counts.filter("line is null").select("site", F.col("n").alias("n_pages"))
+    recurring = counts.filter("line is not null").join(totals, "site").filter(
+        F.col("n") - CHANCE_PAGES > MAX_SHARE * F.col("n_pages"))
+    # Stored, its size is known before the pages are joined: a small table spares them the shuffle by host.
+    return store(recurring.groupBy("site").agg(F.collect_list("line").alias("frequent")), "frequent-lines")
 
 
 def drop_boilerplate(pages: DataFrame, host: str = "source", text: str = "text") -> DataFrame:

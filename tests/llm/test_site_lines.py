@@ -21,7 +21,7 @@ def test_frequent_lines_go_and_pages_keep_everything_else(spark):
         expected = text
         if text and host:
             expected = "\n".join(x for x in text.split("\n") if not x.strip() or not (
-                lines[host, x.strip()] >= s.MIN_PAGES and lines[host, x.strip()] > s.MAX_SHARE * pages[host]))
+                lines[host, x.strip()] > 0.1 * pages[host] + 1.5))
         assert got[doc_id] == expected
     assert "menu" not in got[3] and got[203] == ""
     assert s.drop_boilerplate(docs.limit(0)).count() == 0
@@ -43,6 +43,13 @@ def test_small_host_loses_its_boilerplate(spark):
         0: "page 0", 1: "page 1", 2: "page 2", 3: "menu\nalone"}
 
 
+def test_text_shared_by_two_pages_of_a_small_host_stays(spark):
+    docs = spark.createDataFrame([(i, f"menu\npage {i}" + ("\nquoted twice" if i < 2 else ""), "small") for i in range(18)],
+                                 "doc_id long, text string, source string")
+    assert {r.doc_id: r.text for r in s.drop_boilerplate(docs).collect()} == {
+        i: f"page {i}" + ("\nquoted twice" if i < 2 else "") for i in range(18)}
+
+
 def test_visible_lines(spark):
     html = "<html><script>var t='</p>';</script><!-- x --><nav><a href='/a'>Home</a></nav><p>One <b>bold</b> line</p></html>"
     text = spark.range(1).select(s.visible_lines(F.lit(html))).first()[0]
