@@ -38,7 +38,10 @@ MAX_ROUNDS = 2
 
 # Members up to which the pairs of a bucket are listed, and members in a block of a larger one.
 SMALL_BUCKET = 32
-BLOCK_MEMBERS = 256
+BLOCK_MEMBERS = 1024
+# Shingles that a block's sets hold together, on average, and those compared in one matrix product.
+BLOCK_SHINGLES = 1 << 20
+PRODUCT_SHINGLES = 2048
 
 _HASHES = BANDS * ROWS
 _seeds = mix(np.arange(1, 2 * _HASHES + 1, dtype=np.uint64))
@@ -138,37 +141,59 @@ def _confirm(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame
             .mapInArrow(_confirmed_batches, "a long, b long"))
 
 
+def _shared_shingles(sets: list[np.ndarray], rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """How many shingles each set of ``rows`` shares with each of ``columns``.
+
+    Sets become 0/1 vectors over the shingles that more than one of them holds, a
+    stretch of shingles at a time, and a matrix product counts for all pairs at once.
+    """
+    hashes, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    order = np.argsort(hashes, kind="stable")
+    hashes, owner = hashes[order], owner[order]
+    same = hashes[1:] == hashes[:-1]
+    several = np.concatenate((same, [False])) | np.concatenate(([False], same))
+    shingle = np.cumsum(np.concatenate(([True], ~same)) & several)[several] - 1
+    owner = owner[several]
+    shared = np.zeros((len(rows), len(columns)), dtype=np.float32)
+    for start in range(0, int(shingle[-1]) + 1 if len(shingle) else 0, PRODUCT_SHINGLES):
+        part = slice(*np.searchsorted(shingle, [start, start + PRODUCT_SHINGLES]))
+        holds = np.zeros((len(sets), PRODUCT_SHINGLES), dtype=np.float32)
+        holds[owner[part], shingle[part] - start] = 1
+        shared += holds[rows] @ holds[columns].T
+    return shared.astype(np.int64)
+
+
 def _block_links(rows: pa.Table) -> pa.Table:
     """Links between different components of two blocks of members, or within one."""
     ids, component, own = (rows.column(c).to_numpy() for c in ("id", "component", "own"))
-    sizes, sketches = rows.column("n_shingles").to_numpy(), _sketch_rows(rows.column("sketch"))
     sets = list(shingle_sets(rows.column("text").combine_chunks()))
+    sizes = np.array([len(s) for s in sets])
     one_block = own.min() == own.max()
-    a, b = [], []
-    for x in range(len(ids)):
-        others = np.flatnonzero((component != component[x]) & ((ids > ids[x]) if one_block else (own > own[x])))
-        if len(others):
-            near = estimate(sketches[others], sketches[x][None], sizes[others], np.full(len(others), sizes[x]))
-            linked = [y for y in others[near >= _least_estimate()] if _similar(sets[x], sets[y])]
-            a += [ids[x]] * len(linked)
-            b += list(ids[linked])
-    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+    first = np.arange(len(ids)) if one_block else np.flatnonzero(own == own.min())
+    second = first if one_block else np.flatnonzero(own != own.min())
+    shared = _shared_shingles(sets, first, second)
+    union = sizes[first][:, None] + sizes[second] - shared
+    linked = (100 * shared >= SIMILARITY_PERCENT * union) & (component[first][:, None] != component[second])
+    x, y = np.nonzero(np.triu(linked) if one_block else linked)
+    return pa.table({"a": pa.array(ids[first[x]], pa.int64()), "b": pa.array(ids[second[y]], pa.int64())})
 
 
 def _links_in_families(members: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """Links between different components of each family of ``members`` (family, id, component).
 
-    A family is cut into blocks, and a task compares two of them, so none holds a
-    whole family and only links leave it.
+    A family is cut into blocks of bounded size, and a task compares two of them, so
+    none holds a whole family and only links leave it.
     """
-    blocks = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).alias("blocks"))
+    members = members.join(classes.select("id", "n_shingles"), "id")
+    blocks = members.groupBy("family").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK_MEMBERS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
     placed = members.join(blocks, "family").withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
     meets = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
     placed = placed.select("family", "id", "component", "own", meets)
     ids = members.select("id").distinct()
     texts = docs.join(ids, docs.doc_id == ids.id, "left_semi").dropDuplicates(["doc_id"]).toDF("id", "text")
-    loaded = placed.join(classes.join(texts, "id").select("id", "n_shingles", "sketch", "text"), "id")
-    return loaded.groupBy("family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).applyInArrow(
+    return placed.join(texts, "id").groupBy(
+        "family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).applyInArrow(
         _block_links, "a long, b long")
 
 

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from replaywatch.llm import near_duplicates as nd
 
@@ -85,3 +86,18 @@ def test_estimate_is_close_for_all_sizes():
             true = int(size * shared) / (2 * size - int(size * shared))
             rows = nd.registers(pool[:size])[None], nd.registers(b)[None]
             assert abs(nd.estimate(*rows, np.array([size]), np.array([len(b)]))[0] - true) < 0.15
+
+
+def test_block_links_equal_pairwise_comparison(monkeypatch):
+    monkeypatch.setattr(nd, "PRODUCT_SHINGLES", 7)
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(60)]
+    texts = [" ".join(w if rng.random() > rng.choice([0.01, 0.05]) else f"x{rng.random()}" for w in base) for _ in range(40)]
+    own_sets = [sets(t) for t in texts]
+    for own in ([0] * 40, [i % 2 for i in range(40)]):
+        component = [i // 3 for i in range(40)]
+        table = pa.table({"id": range(40), "component": component, "own": own, "text": texts})
+        got = nd._block_links(table)
+        want = {frozenset((a, b)) for a in range(40) for b in range(a) if component[a] != component[b]
+                and (own[a] != own[b] or max(own) == 0) and 100 * len(own_sets[a] & own_sets[b]) >= 75 * len(own_sets[a] | own_sets[b])}
+        assert {frozenset(p) for p in zip(got["a"].to_pylist(), got["b"].to_pylist())} == want and want
