@@ -6,13 +6,15 @@ a record later than that is dropped (and counted as such), and a dropped
 response makes a healthy call look unanswered. Results equal the batch jobs
 once the watermark has passed all records.
 
-State is kept in the query's checkpoint; sessions, joins and windows are
-evicted as soon as the watermark passes them.
+State is kept in the query's checkpoint and dropped as soon as the watermark
+passes it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replaywatch.schema import LOG_COLUMNS, REQUEST, RESPONSE
@@ -21,14 +23,6 @@ from replaywatch.streaming.sources import event_time
 POSITION = ["topic", "partition", "offset"]
 
 
-def _micros(c: F.Column, us: int) -> F.Column:
-    """``c`` shifted by ``us`` microseconds (either sign), as ``c + INTERVAL``
-    so that Spark can read the bound and evict join state behind it."""
-    sign = "-" if us < 0 else ""
-    whole, frac = divmod(abs(us), 1_000_000)
-    return c + F.expr(f"INTERVAL '{sign}{whole}.{frac:06d}' SECOND")
-
-
 def keyed_events(log: DataFrame, delay: str, keep_null_keys: bool = False) -> DataFrame:
     """Log records with ``et`` (millisecond event time) under a watermark,
     redelivered positions removed. The de-duplication key includes ``et``,
@@ -38,6 +32,32 @@ def keyed_events(log: DataFrame, delay: str, keep_null_keys: bool = False) -> Da
     return s.dropDuplicates([*POSITION, "et"])
 
 
+# Divides a minute, so that a span's requests share one.
+SPAN_MS = 20_000
+
+
+def _spans(log: DataFrame, delay: str, before_ms: int, after_ms: int, span_ms: int) -> DataFrame:
+    """Keyed records under a watermark with ``t`` and each ``span`` of time whose requests they can matter to.
+
+    A span is a window that reaches ``before_ms`` and ``after_ms`` beyond its own time;
+    ``own`` tells whether the record lies in that. A busy key's records are spread over as
+    many pieces of state as it has spans.
+    """
+    events = log.where(F.col("key").isNotNull()).withColumn("et", event_time()).withWatermark("et", delay)
+    spans = events.withColumn("span", F.window("et", f"{before_ms + span_ms + after_ms} milliseconds",
+                                               f"{span_ms} milliseconds", f"{-before_ms % span_ms} milliseconds"))
+    into = F.col("t") - F.unix_millis("span.start") - before_ms
+    return spans.withColumn("t", F.unix_millis("et")).withColumn("own", F.floor(into / span_ms) == 0)
+
+
+def _micros(c: F.Column, us: int) -> F.Column:
+    """``c`` shifted by ``us`` microseconds (either sign), as ``c + INTERVAL``
+    so that Spark can read the bound and evict join state behind it."""
+    sign = "-" if us < 0 else ""
+    whole, frac = divmod(abs(us), 1_000_000)
+    return c + F.expr(f"INTERVAL '{sign}{whole}.{frac:06d}' SECOND")
+
+
 MARKER_BUCKET_MS = 10_000
 
 
@@ -97,14 +117,71 @@ def _marker_near(req_et: F.Column, wt: F.Column, gap_ms: int, window_ms: int) ->
     return (wt >= lo) & (wt <= hi)
 
 
+def _own_requests(columns: list[str]) -> Column:
+    """The span's own requests, with ``at``, their time and position."""
+    return F.collect_list(F.when(F.col("own") & (F.col("action") == REQUEST),
+                                 F.struct(F.struct("t", *POSITION).alias("at"), *columns)))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _once(requests: Column) -> Column:
+    """Requests without redelivered copies."""
+    by_place = F.array_sort(requests, lambda a, b: F.when(a["at"] < b["at"], -1).when(a["at"] > b["at"], 1).otherwise(0))
+    return _let(by_place, lambda r: F.filter(r, lambda one, i: ~one["at"].eqNullSafe(F.get(r, i - 1)["at"])))
+
+
+def _markers(records: Column, gap_ms: int) -> Column:
+    """Times of the one-record sessions among a key's records (time and position)."""
+    def lone(r: Column) -> Column:
+        far = lambda a, b: F.coalesce(b["t"] - a["t"] > gap_ms, F.lit(True))
+        return F.transform(F.filter(r, lambda one, i: far(F.get(r, i - 1), one) & far(one, F.get(r, i + 1))),
+                           lambda one: one["t"])
+
+    distinct = _let(F.array_sort(records), lambda r: F.filter(r, lambda one, i: ~one.eqNullSafe(F.get(r, i - 1))))
+    return _let(distinct, lone)
+
+
+def _replayed(log: DataFrame, delay: str, gap_ms: int, window_ms: int, columns: list[str],
+              found: Callable[[Column, Column, Callable[[Column, Column], Column]], Column]) -> DataFrame:
+    """``found`` of each key and span: a function of its replayed requests, its markers, and whether two of them are near.
+
+    All records that decide about a span's requests are held in one piece of state until
+    the watermark has passed them, so neither sessions nor pairs need state of their own.
+    """
+    reach = gap_ms + window_ms
+    groups = _spans(log, delay, reach, reach, SPAN_MS).groupBy("key", "span").agg(
+        F.collect_list(F.struct("t", *POSITION)).alias("records"), _own_requests(columns).alias("requests"))
+    near = lambda request, marker: F.abs(request["at"]["t"] - marker) <= window_ms
+
+    def replayed(marks: Column) -> Column:
+        some = F.filter("requests", lambda r: F.exists(marks, lambda m: near(r, m)))
+        return _let(_once(some), lambda requests: found(requests, marks, near))
+
+    return groups.select("key", "span", _let(_markers(F.col("records"), gap_ms), replayed).alias("found"))
+
+
+PAYLOAD = [c for c in LOG_COLUMNS if c != "key"]
+
+
 def replay_stream(log: DataFrame, delay: str, gap_ms: int = 250, window_ms: int = 2000,
                   reversed_join: bool = False) -> DataFrame:
     """Continuous replay detection: requests within ``window_ms`` of a
     one-record session of their key, one row per pair, with the request's
-    columns. ``reversed_join`` puts the markers on the left (second feed)."""
-    events = keyed_events(log, delay)
-    joined, reqs = _pairs(events, markers_stream(events, gap_ms), gap_ms, window_ms, reversed_join)
-    return joined.select(*[reqs[c] for c in LOG_COLUMNS])
+    columns. ``reversed_join`` looks for the requests of each marker instead of
+    the markers of each request (second feed)."""
+    if reversed_join:
+        events = keyed_events(log, delay)
+        joined, reqs = _pairs(events, markers_stream(events, gap_ms), gap_ms, window_ms, reversed_join)
+        return joined.select(*[reqs[c] for c in LOG_COLUMNS])
+
+    def pairs(requests: Column, marks: Column, near: Callable[[Column, Column], Column]) -> Column:
+        return F.flatten(F.transform(requests, lambda r: F.transform(F.filter(marks, lambda m: near(r, m)), lambda _: r)))
+
+    return _replayed(log, delay, gap_ms, window_ms, PAYLOAD, pairs).select("key", F.inline("found")).select(*LOG_COLUMNS)
 
 
 def replay_once_stream(log: DataFrame, delay: str, gap_ms: int = 250,
