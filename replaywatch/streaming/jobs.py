@@ -173,12 +173,9 @@ def replay_stream(log: DataFrame, delay: str, gap_ms: int = 250, window_ms: int
     one-record session of their key, one row per pair, with the request's
     columns. ``reversed_join`` looks for the requests of each marker instead of
     the markers of each request (second feed)."""
-    if reversed_join:
-        events = keyed_events(log, delay)
-        joined, reqs = _pairs(events, markers_stream(events, gap_ms), gap_ms, window_ms, reversed_join)
-        return joined.select(*[reqs[c] for c in LOG_COLUMNS])
-
     def pairs(requests: Column, marks: Column, near: Callable[[Column, Column], Column]) -> Column:
+        if reversed_join:
+            return F.flatten(F.transform(marks, lambda m: F.filter(requests, lambda r: near(r, m))))
         return F.flatten(F.transform(requests, lambda r: F.transform(F.filter(marks, lambda m: near(r, m)), lambda _: r)))
 
     return _replayed(log, delay, gap_ms, window_ms, PAYLOAD, pairs).select("key", F.inline("found")).select(*LOG_COLUMNS)
