@@ -183,13 +183,9 @@ def replay_stream(log: DataFrame, delay: str, gap_ms: int = 250, window_ms: int
 
 def replay_once_stream(log: DataFrame, delay: str, gap_ms: int = 250,
                        window_ms: int = 2000) -> DataFrame:
-    """Each replayed request once: the first pair found for a position is
-    kept, later pairs of it are dropped; the de-duplication state expires
-    with the watermark."""
-    events = keyed_events(log, delay)
-    joined, reqs = _pairs(events, markers_stream(events, gap_ms), gap_ms, window_ms)
-    pairs = joined.select(*[reqs[c] for c in LOG_COLUMNS], reqs["et"])
-    return pairs.dropDuplicates([*POSITION, "et"]).select(*LOG_COLUMNS)
+    """Each request with a marker in the window, once however many it has."""
+    found = _replayed(log, delay, gap_ms, window_ms, PAYLOAD, lambda requests, marks, near: requests)
+    return found.select("key", F.inline("found")).select(*LOG_COLUMNS)
 
 
 def session_table_stream(log: DataFrame, delay: str, gap_ms: int = 250) -> DataFrame:
