@@ -209,17 +209,21 @@ def replay_rate_stream(log: DataFrame, delay: str, gap_ms: int = 250,
                        window_ms: int = 2000) -> DataFrame:
     """Replay rows and distinct replayed requests per minute of request time.
 
-    Pairs are first counted per (request, minute), then per minute; both are
-    event-time windows, so each minute is written once when it closes.
+    Pairs are first counted per key and span, which lies within a minute, then per
+    minute; each minute is written once when it closes.
     """
-    events = keyed_events(log, delay)
-    joined, reqs = _pairs(events, markers_stream(events, gap_ms), gap_ms, window_ms)
-    pairs = joined.select(reqs["et"], *[reqs[c] for c in POSITION])
-    per_req = pairs.groupBy(F.window("et", "1 minute"), *POSITION).agg(
-        F.count(F.lit(1)).alias("rows"))
-    per_min = per_req.groupBy(F.window(F.window_time("window"), "1 minute")).agg(
-        F.sum("rows").alias("replay_rows"), F.count(F.lit(1)).alias("requests"))
-    return per_min.select(F.col("window.start").alias("window_start"), "replay_rows", "requests")
+    def count(requests: Column, marks: Column, near: Callable[[Column, Column], Column]) -> Column:
+        pairs = F.transform(requests, lambda r: F.size(F.filter(marks, lambda m: near(r, m))).cast("long"))
+        return F.struct(F.aggregate(pairs, F.lit(0).cast("long"), lambda a, b: a + b).alias("rows"),
+                        F.size(requests).alias("requests"))
+
+    found = _replayed(log, delay, gap_ms, window_ms, [], count).where("found.requests > 0")
+    # A span's window ends this much after its own time, and so do the minutes here.
+    reach = gap_ms + window_ms
+    minute = F.window(F.window_time("span"), "1 minute", "1 minute", f"{reach % 60_000} milliseconds")
+    per_minute = found.groupBy(minute).agg(F.sum("found.rows").alias("replay_rows"), F.sum("found.requests").alias("requests"))
+    return per_minute.select(F.timestamp_millis(F.unix_millis("window.start") - reach).alias("window_start"),
+                             "replay_rows", "requests")
 
 
 def unanswered_stream(log: DataFrame, delay: str, sla_ms: int = 250) -> DataFrame:
