@@ -50,73 +50,6 @@ def _spans(log: DataFrame, delay: str, before_ms: int, after_ms: int, span_ms: i
     return spans.withColumn("t", F.unix_millis("et")).withColumn("own", F.floor(into / span_ms) == 0)
 
 
-def _micros(c: F.Column, us: int) -> F.Column:
-    """``c`` shifted by ``us`` microseconds (either sign), as ``c + INTERVAL``
-    so that Spark can read the bound and evict join state behind it."""
-    sign = "-" if us < 0 else ""
-    whole, frac = divmod(abs(us), 1_000_000)
-    return c + F.expr(f"INTERVAL '{sign}{whole}.{frac:06d}' SECOND")
-
-
-MARKER_BUCKET_MS = 10_000
-
-
-def markers_stream(events: DataFrame, gap_ms: int = 250,
-                   bucket_ms: int = MARKER_BUCKET_MS) -> DataFrame:
-    """One-record sessions of each key, emitted when the session closes.
-
-    Sessions are kept per (key, time bucket), so a busy key is spread over
-    many state partitions. A record within the gap of a bucket edge is also
-    copied into the neighbouring bucket; a real record then sits alone in its
-    bucket's session exactly when no record of its key lies within the gap.
-
-    ``wt`` is the session window's event time: its end (last record + gap)
-    minus one microsecond. Joins and later windows must use it, as it is the
-    column that carries the watermark.
-    """
-    width = max(bucket_ms, gap_ms + 1)
-    ms = F.unix_millis("et")
-    b = F.floor(ms / F.lit(width))
-    start = b * F.lit(width)
-    homes = F.array(
-        F.struct(b.alias("b"), F.lit(False).alias("ghost")),
-        F.when(ms - start <= gap_ms, F.struct((b - 1).alias("b"), F.lit(True).alias("ghost"))),
-        F.when(start + F.lit(width) - ms <= gap_ms,
-               F.struct((b + 1).alias("b"), F.lit(True).alias("ghost"))))
-    spread = (events.select("key", "et", F.explode(F.array_compact(homes)).alias("h"))
-                    .select("key", "et", F.col("h.b").alias("_mb"), F.col("h.ghost").alias("ghost")))
-    sessions = spread.groupBy("key", "_mb", F.session_window("et", f"{gap_ms} milliseconds")).agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.col("ghost").cast("int")).alias("g"))
-    return sessions.where((F.col("n") == 1) & (F.col("g") == 0)).select(
-        F.col("key").alias("mkey"), F.window_time("session_window").alias("wt"))
-
-
-def _pairs(events: DataFrame, marks: DataFrame, gap_ms: int, window_ms: int,
-           reversed_join: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Requests joined to markers of their key within the window, equal on
-    (key, time bucket of the request): each marker is copied to the buckets
-    its window reaches, so a busy key's join state is spread as well."""
-    width = 2 * window_ms
-    reqs = events.where(F.col("action") == REQUEST).withColumn(
-        "_jb", F.floor(F.unix_millis("et") / F.lit(width)))
-    # The lone record's time in ms: wt = t + gap - 1 us.
-    mt = F.floor((F.unix_micros("wt") + 1) / 1000) - gap_ms
-    m = marks.withColumn("_mjb", F.explode(F.sequence(
-        F.floor((mt - window_ms) / F.lit(width)), F.floor((mt + window_ms) / F.lit(width)))))
-    cond = ((reqs["key"] == m["mkey"]) & (reqs["_jb"] == m["_mjb"])
-            & _marker_near(reqs["et"], m["wt"], gap_ms, window_ms))
-    joined = m.join(reqs, cond) if reversed_join else reqs.join(m, cond)
-    return joined, reqs
-
-
-def _marker_near(req_et: F.Column, wt: F.Column, gap_ms: int, window_ms: int) -> F.Column:
-    # A lone record at t has wt = t + gap - 1 us; |et - t| <= window becomes a
-    # range on wt, which lets the join drop state behind the watermark.
-    lo = _micros(req_et, (gap_ms - window_ms) * 1000 - 1)
-    hi = _micros(req_et, (gap_ms + window_ms) * 1000 - 1)
-    return (wt >= lo) & (wt <= hi)
-
-
 def _own_requests(columns: list[str]) -> Column:
     """The span's own requests, with ``at``, their time and position."""
     return F.collect_list(F.when(F.col("own") & (F.col("action") == REQUEST),
@@ -228,22 +161,13 @@ def replay_rate_stream(log: DataFrame, delay: str, gap_ms: int = 250,
 
 def unanswered_stream(log: DataFrame, delay: str, sla_ms: int = 250) -> DataFrame:
     """Requests with no response of their key in [t, t + sla], each written
-    once, as soon as the watermark passes t + sla (outer join, null side).
-
-    The join is equal on (key, time bucket of the request); a response is
-    copied to the buckets of the requests it can answer, and each request is
-    present once, so the outer join keeps its meaning."""
-    width = max(1000, sla_ms)
-    events = keyed_events(log, delay)
-    reqs = events.where(F.col("action") == REQUEST).withColumn(
-        "_jb", F.floor(F.unix_millis("et") / F.lit(width)))
-    rms = F.unix_millis("et")
-    resp = events.where(F.col("action") == RESPONSE).select(
-        F.col("key").alias("rkey"), F.col("et").alias("ret"),
-        F.explode(F.sequence(F.floor((rms - sla_ms) / F.lit(width)),
-                             F.floor(rms / F.lit(width)))).alias("_rjb"))
-    cond = ((reqs["key"] == resp["rkey"]) & (reqs["_jb"] == resp["_rjb"])
-            & (resp["ret"] >= reqs["et"])
-            & (resp["ret"] <= _micros(reqs["et"], sla_ms * 1000)))
-    j = reqs.join(resp, cond, "left_outer")
-    return j.where(F.col("rkey").isNull()).select(*[reqs[c] for c in LOG_COLUMNS])
+    once, after the watermark has passed t + sla.
+
+    Spans are short, as each request of a key is compared with the responses of its span."""
+    spans = _spans(log, delay, 0, sla_ms, max(1000, sla_ms)).where(F.col("own") | (F.col("action") == RESPONSE))
+    groups = spans.groupBy("key", "span").agg(
+        F.collect_list(F.when(F.col("action") == RESPONSE, F.col("t"))).alias("answers"),
+        _own_requests(PAYLOAD).alias("requests"))
+    answered = lambda r: F.exists("answers", lambda t: (t >= r["at"]["t"]) & (t <= r["at"]["t"] + sla_ms))
+    missed = _once(F.filter("requests", lambda r: ~answered(r)))
+    return groups.select("key", F.inline(missed)).select(*LOG_COLUMNS)
