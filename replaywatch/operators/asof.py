@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from replaywatch.operators._plan import with_join_keys_set
+from replaywatch.operators._plan import spread, with_join_keys_set
 
 DEFAULT_BUCKET_MS = 10_000
 
@@ -45,8 +45,9 @@ def nearest_events(df: DataFrame, lookups: list[Lookup], key: str = "key", t: st
     partitioning; the rows must then hold no map column.
     """
     df = with_join_keys_set(df.withColumn("_b", F.floor(F.col(t) / F.lit(bucket_ms))), [key, "_b"])
+    df = spread(df, [key, "_b"])
     if dedupe:
-        df = df.repartition(key, "_b").distinct()
+        df = df.distinct()
     # Both directions use frames that end at the current row, which Spark
     # evaluates incrementally; "next" runs over the rows in descending time.
     # A frame running to the end of the partition would be re-aggregated for
