@@ -10,6 +10,7 @@ from tests.helpers import make_log
 
 @pytest.mark.parametrize("job", [
     latency.orphan_responses,
+    latency.clock_skew_pairs,
 ])
 def test_partitions_are_not_merged(spark, tmp_path, job):
     log = make_log(spark, [(f"k{i}", [("Q", i * 1000), ("R", i * 1000 + 300)]) for i in range(50)])
