@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from replaywatch.operators._plan import with_join_keys_set
+from replaywatch.operators._plan import spread, with_join_keys_set
 
 DEFAULT_BUCKET_MS = 10_000
 
@@ -68,9 +68,9 @@ def with_neighbours(df: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS, key: str
     """
     b = F.floor(F.col(t) / F.lit(bucket_ms))
     in_bucket = Window.partitionBy(key, "_b").orderBy(t, *(tiebreak or []))
-    df = with_join_keys_set(df.withColumn("_b", b), [key, "_b"])
+    df = spread(with_join_keys_set(df.withColumn("_b", b), [key, "_b"]), [key, "_b"])
     if dedupe:
-        df = df.repartition(key, "_b").distinct()
+        df = df.distinct()
     df = (df.withColumn("prev_t", F.lag(t).over(in_bucket))
             .withColumn("next_t", F.lead(t).over(in_bucket)))
     per_key = Window.partitionBy(key).orderBy("_b")
@@ -155,14 +155,14 @@ def with_near_neighbours(df: DataFrame, reach_ms: int, bucket_ms: int | None = N
         F.when(F.col(t) - start <= reach_ms, F.struct((b - 1).alias("b"), F.lit(True).alias("ghost"))),
         F.when(start + F.lit(width) - F.col(t) <= reach_ms,
                F.struct((b + 1).alias("b"), F.lit(True).alias("ghost"))))
-    spread = df.withColumn("_h", F.explode(F.array_compact(homes)))
-    spread = spread.withColumn("_b", F.col("_h.b")).withColumn("_ghost", F.col("_h.ghost")).drop("_h")
-    spread = with_join_keys_set(spread, [key, "_b"])
+    placed = df.withColumn("_h", F.explode(F.array_compact(homes)))
+    placed = placed.withColumn("_b", F.col("_h.b")).withColumn("_ghost", F.col("_h.ghost")).drop("_h")
+    placed = spread(with_join_keys_set(placed, [key, "_b"]), [key, "_b"])
     if dedupe:
-        spread = spread.repartition(key, "_b").distinct()
+        placed = placed.distinct()
     w = Window.partitionBy(key, "_b").orderBy(t, *(tiebreak or []))
     prev, nxt = F.lag(t).over(w), F.lead(t).over(w)
-    out = (spread.withColumn("prev_t", F.when(F.col(t) - prev <= reach_ms, prev))
+    out = (placed.withColumn("prev_t", F.when(F.col(t) - prev <= reach_ms, prev))
                  .withColumn("next_t", F.when(nxt - F.col(t) <= reach_ms, nxt)))
     out = out.where(~F.col("_ghost")).drop("_ghost")
     return out if keep_bucket else out.drop("_b")

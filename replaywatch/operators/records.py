@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from replaywatch.functions import millis
+from replaywatch.operators._plan import spread
 from replaywatch.schema import REQUEST, RESPONSE
 
 POSITION = ["topic", "partition", "offset"]
@@ -81,7 +82,7 @@ def requests_by_bucket(log: DataFrame, columns: list[str], bucket_ms: int) -> Da
     df = (log.where(F.col("key").isNotNull() & (F.col("action") == REQUEST)).select(*cols)
              .withColumn("t", millis("ts"))
              .withColumn("_jb", F.floor(F.col("t") / F.lit(bucket_ms))))
-    df = df.repartition("key", "_jb")
+    df = spread(df, ["key", "_jb"])
     if _has_map(df):
         return df.dropDuplicates(["key", "_jb", *POSITION])
     return df.distinct()

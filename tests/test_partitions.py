@@ -4,13 +4,15 @@ import os
 
 import pytest
 
-from replaywatch.plans import latency
+from replaywatch.plans import latency, replay
 from tests.helpers import make_log
 
 
 @pytest.mark.parametrize("job", [
     latency.orphan_responses,
     latency.clock_skew_pairs,
+    latency.call_latency,
+    replay.replay_with_markers,
 ])
 def test_partitions_are_not_merged(spark, tmp_path, job):
     log = make_log(spark, [(f"k{i}", [("Q", i * 1000), ("R", i * 1000 + 300)]) for i in range(50)])
