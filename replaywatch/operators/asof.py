@@ -69,7 +69,7 @@ def nearest_events(df: DataFrame, lookups: list[Lookup], key: str = "key", t: st
         per_bucket.append(agg(f"_ev{i}").alias(f"_bev{i}"))
         carried.append(agg(f"_bev{i}").over(others).alias(f"_carry{i}"))
         finals.append((lk.out, f"_in{i}", f"_carry{i}", f"_ev{i}"))
-    carry = df.groupBy(key, "_b").agg(*per_bucket).select(key, "_b", *carried)
+    carry = spread(df.groupBy(key, "_b").agg(*per_bucket), [key]).select(key, "_b", *carried)
     out = df.join(carry, [key, "_b"])
     drops = ["_b"]
     for name, inside, c, ev in finals:
