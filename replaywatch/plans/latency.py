@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from replaywatch.functions import utc_date, utc_hour
 from replaywatch.operators import pairing as PR
+from replaywatch.operators._plan import spread
 from replaywatch.operators.bandjoin import band_join
 from replaywatch.operators import records as R
 from replaywatch.operators import replay as RP
@@ -24,7 +25,7 @@ def call_latency(spark: SparkSession, folder: str) -> DataFrame:
 
 def _replayed_positions(log: DataFrame) -> DataFrame:
     """Positions of requests that replay detection lists (each once)."""
-    reqs = R.requests(log, ["key"])
+    reqs = R.requests_by_bucket(log, ["key"], 2 * RP.DEFAULT_WINDOW_MS)
     return band_join(reqs, RP.markers(log), -RP.DEFAULT_WINDOW_MS, RP.DEFAULT_WINDOW_MS,
                      how="left_semi", right_t="mt").select(*R.POSITION)
 
@@ -35,7 +36,7 @@ def call_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     log = read_log(spark, folder)
     lat = PR.call_latency(log, HORIZON_MS)
     flagged = _replayed_positions(log).withColumn("replayed", F.lit(True))
-    return (lat.join(flagged, R.POSITION, "left")
+    return (spread(lat, R.POSITION).join(flagged, R.POSITION, "left")
                .select("key", "topic", "partition", "offset",
                        PR.outcome(F.col("latency_ms"), SLA_MS).alias("outcome"),
                        F.coalesce("replayed", F.lit(False)).alias("replayed")))

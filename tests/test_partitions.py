@@ -22,7 +22,7 @@ def test_partitions_are_not_merged(spark, tmp_path, job):
     assert job(spark, str(tmp_path)).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@pytest.mark.parametrize("job", [latency.clock_skew_pairs, latency.call_latency])
+@pytest.mark.parametrize("job", [latency.clock_skew_pairs, latency.call_latency, latency.call_outcomes])
 def test_partitions_grow_with_the_log(spark, tmp_path, monkeypatch, job):
     log = make_log(spark, [(f"k{i}", [("Q", i * 1000), ("R", i * 1000 + 300)]) for i in range(50)])
     path = tmp_path / "a b%20" / "commit_log.parquet"
