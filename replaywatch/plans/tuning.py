@@ -14,6 +14,7 @@ from replaywatch.functions import utc_hour_of_day
 from replaywatch.operators import pairing as PR
 from replaywatch.operators import records as R
 from replaywatch.operators import sessions as S
+from replaywatch.operators._plan import spread
 from replaywatch.operators.bandjoin import band_join
 from replaywatch.operators.neighbours import with_near_neighbours, with_neighbours
 from replaywatch.sources.tables import read_log
@@ -72,9 +73,9 @@ def sla_gap_search(spark: SparkSession, folder: str, target: float = 0.99,
     """
     log = read_log(spark, folder)
     answered = PR.call_latency(log).where(F.col("latency_ms").isNotNull()).select(*R.POSITION)
-    nb = with_neighbours(R.records(log, ["key"]))
+    nb = with_neighbours(R.records(log, ["key"], dedupe=False), dedupe=True)
     iso = F.least(F.col("t") - F.col("prev_t"), F.col("next_t") - F.col("t"))
-    dist = answered.join(nb.select(*R.POSITION, iso.alias("d")), R.POSITION)
+    dist = spread(answered, R.POSITION).join(nb.select(*R.POSITION, iso.alias("d")), R.POSITION)
     # Distances beyond the largest candidate never count; they share one null row.
     hist = (dist.groupBy(F.when(F.col("d") <= max_gap_ms, F.col("d")).alias("d"))
                 .agg(F.count(F.lit(1)).alias("c")))
