@@ -74,7 +74,7 @@ def with_neighbours(df: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS, key: str
     df = (df.withColumn("prev_t", F.lag(t).over(in_bucket))
             .withColumn("next_t", F.lead(t).over(in_bucket)))
     per_key = Window.partitionBy(key).orderBy("_b")
-    edges = (df.groupBy(key, "_b").agg(F.min(t).alias("_bmin"), F.max(t).alias("_bmax"))
+    edges = (spread(df.groupBy(key, "_b").agg(F.min(t).alias("_bmin"), F.max(t).alias("_bmax")), [key])
                .select(key, "_b",
                        F.lag("_bmax").over(per_key).alias("_prev_bmax"),
                        F.lead("_bmin").over(per_key).alias("_next_bmin")))
@@ -120,7 +120,7 @@ def with_session_start(df: DataFrame, gap_ms: int, bucket_ms: int | None = None,
             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     df = df.withColumn("_start_in_b", F.max("_open_t").over(upto))
     before = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (df.groupBy(key, "_b").agg(F.max("_open_t").alias("_last_open"))
+    carry = (spread(df.groupBy(key, "_b").agg(F.max("_open_t").alias("_last_open")), [key])
                .select(key, "_b", F.max("_last_open").over(before).alias("_carry")))
     out = df.join(carry, [key, "_b"])
     return (out.withColumn("session_start", F.coalesce("_start_in_b", "_carry"))

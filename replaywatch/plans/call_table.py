@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from replaywatch.functions import from_millis, utc_date
 from replaywatch.operators import records as R
+from replaywatch.operators._plan import spread
 from replaywatch.operators.asof import Lookup, nearest_events
 from replaywatch.operators.neighbours import with_session_start
 from replaywatch.plans.backfill import update_dates
@@ -43,7 +44,8 @@ def calls_in_log(log: DataFrame, idle_ms: int = 60_000) -> DataFrame:
     calls = calls.select("key", from_millis("session_start").alias("started_at"), from_millis("end").alias("ended_at"),
                          "requests", "responses", latency.alias("latency_ms"), F.col("last.status").alias("status"),
                          *[F.col(f"first.{c}").alias(c) for c in R.POSITION])
-    payload = log.where(F.col("key").isNotNull() & is_request).select(*R.POSITION, "url", "body").dropDuplicates(R.POSITION)
+    payload = log.where(F.col("key").isNotNull() & is_request).select(*R.POSITION, "url", "body")
+    payload = spread(payload, R.POSITION).dropDuplicates(R.POSITION)
     return calls.join(payload, R.POSITION, "left").select(
         utc_date("started_at").alias("call_date"), "key", "started_at", "ended_at", "requests", "responses",
         "url", "body", "latency_ms", "status")
