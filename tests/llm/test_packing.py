@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from replaywatch.llm import packing
+from replaywatch.llm import packing, tokens
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +29,22 @@ def test_best_fill_equals_brute_force():
         assert sum(chosen) == best and all(chosen.count(n) <= lengths.count(n) for n in chosen)
 
 
+def test_words_without_the_tokenizers_preparation(tokenizer_path, monkeypatch):
+    rng = random.Random(5)
+    letters = "abcXYZ  éÉßÿñİ'.,-<|>019²÷×\u0301中\xa0\x1c"
+    texts = ["".join(rng.choices(letters, k=60)) for _ in range(2000)] + ["it's x<|endoftext|>y", "12,345.67 don't."]
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    expected = [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    for size in (50, 1_000_000):
+        monkeypatch.setattr(tokens, "CACHED_WORDS", size)
+        words = tokens.WordTokenizer(tokenizer_path)
+        assert list(words.encode(texts)) == expected and len(words._ids) <= size
+    # Words of letters, digits and marks go to the model directly.
+    plain = "Élan, naïve%%% x9 (twice)"
+    words._ids._tokenizer = None
+    assert [*words.encode([plain])] == [np.array(tokenizer.encode(plain, add_special_tokens=False).ids, "<u4").tobytes()]
+
+
 def test_round_trip_and_padding(spark, tokenizer_path):
     rng = random.Random(4)
     texts = [None, "", " \n", "Ünïcode É I'm 3 naïve space <|endoftext|> x́ ́y \x1c z"]
