@@ -77,6 +77,16 @@ def test_odd_rows(spark):
     assert nd.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_outside_pairs_are_dropped_before_the_shuffle(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, str(i)) for i in [*range(-500, 500), 7, None]], "doc_id long, text string")
+    ids = spark.createDataFrame([(-3,), (7,), (900,)], "id long")
+    for slots in (1, nd.SLOTS):
+        monkeypatch.setattr(nd, "SLOTS", slots)
+        found = nd._texts(docs, ids)
+        assert sorted(map(tuple, found.collect())) == [(-3, "-3"), (7, "7")]
+    assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_estimate_is_close_for_all_sizes():
     rng = np.random.default_rng(1)
     for size in (8, 500, 50_000):
