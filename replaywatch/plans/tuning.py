@@ -7,6 +7,8 @@ or is alone in one, so sweeping many gaps costs one shuffle, not one per gap.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from replaywatch.operators import sessions as S
 from replaywatch.operators._plan import spread
 from replaywatch.operators.bandjoin import band_join
 from replaywatch.operators.neighbours import with_near_neighbours, with_neighbours
+from replaywatch.session import job_folder
 from replaywatch.sources.tables import read_log
 
 NEVER = 1 << 62
@@ -114,6 +117,9 @@ def latency_baseline(spark: SparkSession, folder: str, factor: float = 2.0,
     median and 95th percentile. A call is flagged when its latency exceeds
     ``factor`` times the 95th percentile of its slot and the slot has at
     least ``min_calls`` calls; ``ratio`` is latency over the median.
+
+    The baseline is stored before calls are joined with it: Spark then knows how small it
+    is and sends it to the calls, instead of sorting all calls of a busy slot in one task.
     """
     lat = PR.call_latency(read_log(spark, folder)).where(F.col("latency_ms").isNotNull())
     lat = lat.withColumn("hour_of_day", utc_hour_of_day("ts"))
@@ -122,6 +128,9 @@ def latency_baseline(spark: SparkSession, folder: str, factor: float = 2.0,
                .agg(F.count(F.lit(1)).alias("slot_calls"), q.alias("_q"))
                .select("url", "hour_of_day", "slot_calls", F.col("_q")[0].alias("expected_ms"),
                        F.col("_q")[1].alias("p95_ms")))
+    stored = os.path.join(job_folder(spark, "latency_baseline"), "slots")
+    base.write.parquet(stored)
+    base = spark.read.schema(base.schema).parquet(stored)
     j = lat.join(base, ["url", "hour_of_day"])
     flagged = ((F.col("slot_calls") >= min_calls)
                & (F.col("latency_ms") > F.lit(factor) * F.col("p95_ms")))

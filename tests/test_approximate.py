@@ -10,6 +10,7 @@ from replaywatch.operators import records as R
 from replaywatch.operators import sessions as S
 from replaywatch.plans import audit, ingest, latency, tuning
 from replaywatch.sources.tables import read_log
+from tests.helpers import make_log
 
 
 def _rank_ok(values, v, q, tol):
@@ -95,3 +96,15 @@ def test_reject_summary_shares(spark, sf001):
 def test_latency_baseline_flags_only_slow_calls(spark, sf001):
     rows = tuning.latency_baseline(spark, sf001).where("flagged").collect()
     assert all(r.latency_ms > 2 * r.p95_ms and r.slot_calls >= 20 for r in rows)
+
+
+def test_latency_baseline_sends_slots_to_calls(spark, tmp_path):
+    log = make_log(spark, [(f"k{i}", [("Q", i * 1000), ("R", i * 1000 + 300)]) for i in range(50)])
+    log.write.parquet(str(tmp_path / "commit_log.parquet"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "3k")
+    try:
+        plan = tuning.latency_baseline(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin [url" in plan
