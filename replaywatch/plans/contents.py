failure_drivers: count pairs of traits where requests are read

Symptom: On a large log, failure_drivers spilled while it matched traits with the common ones and put each request's traits together again.
Evidence: On 13.2 million log rows, Spark's event log showed 1,258 MB spilled in that one stage, whose largest task held 739 MB. A trait that most requests share, such as their path, went to one task.
Fix: The common traits are counted once and stored. Being few, they are broadcast, so requests are neither shuffled by trait nor grouped again; pairs are counted where requests are read.
Effect: at 1 GB of input CPU 1424 -> 763 s, shuffle 3.38 -> 2.25 GB, spill 1.66 -> 0.00 GB, read 1.66 -> 1.50 GB, longest task 55 -> 21 s, peak JVM execution memory of a task 839 -> 149 MB; at 6 GB of input CPU 5427 -> 3231 s, shuffle 20.66 -> 14.57 GB, spill 8.60 -> 0.00 GB, read 10.07 -> 9.07 GB, longest task 287 -> 38 s, peak JVM execution memory of a task 1279 -> 503 MB; with hot keys, at 1 GB of input CPU 1366 -> 690 s, shuffle 3.42 -> 2.18 GB, spill 1.67 -> 0.00 GB, read 1.65 -> 1.50 GB, longest task 54 -> 19 s, peak JVM execution memory of a task 839 -> 149 MB.

@@ -46,28 +46,33 @@ def request_traits() -> Column:
 def failure_drivers(spark: SparkSession, folder: str, sla_ms: int = 250, least: int = 100) -> DataFrame:
     """How often requests that share a trait, or two, miss the SLA, compared with all requests.
 
-    Traits that fewer than ``least`` requests have can't be in a pair that many share, so
-    they go before pairs are formed; a request's pairs come from its own common traits.
+    Traits that fewer than ``least`` requests have can't be in a pair that many share. The
+    others are stored, so that Spark knows how few they are when it joins with them: pairs
+    are then formed and counted where requests are read, however many share a trait.
     """
     log = read_log(spark, folder).withColumn("traits", request_traits())
     requests = with_next_response(log, ["key", "traits"])
     missed = ~F.coalesce(F.col("resp.t") - F.col("t") <= sla_ms, F.lit(False))
-    staged = os.path.join(job_folder(spark, "failure_drivers"), "requests")
-    requests.select(F.struct(*R.POSITION).alias("request"), missed.cast("long").alias("missed"), "traits").write.parquet(staged)
-    requests = spark.read.parquet(staged)
-    n, n_missed = requests.agg(F.count(F.lit(1)), F.sum("missed")).first()
+    base = job_folder(spark, "failure_drivers")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(os.path.join(base, name))
+        return spark.read.schema(rows.schema).parquet(os.path.join(base, name))
 
-    def shared(sets: DataFrame) -> DataFrame:
+    def shared(rows: DataFrame, *traits: str) -> DataFrame:
+        sets = rows.select("missed", F.array(*traits).alias("traits"))
         return sets.groupBy("traits").agg(F.count(F.lit(1)).alias("requests"), F.sum("missed").alias("unanswered")).where(
             F.col("requests") >= least)
 
-    single = shared(requests.select("missed", F.explode("traits").alias("traits")))
-    common = requests.select("request", "missed", F.explode("traits").alias("traits")).join(
-        single.select("traits"), "traits", "left_semi")
-    common = common.groupBy("request", "missed").agg(F.array_sort(F.collect_list("traits")).alias("traits"))
-    after = lambda i: F.slice("traits", i + 2, F.size("traits"))
-    pairs = F.flatten(F.transform("traits", lambda one, i: F.transform(after(i), lambda other: F.array(one, other))))
-    double = shared(common.select("missed", F.explode(pairs).alias("traits")))
+    requests = stored(requests.select(missed.cast("long").alias("missed"), "traits"), "requests")
+    n, n_missed = requests.agg(F.count(F.lit(1)), F.sum("missed")).first()
+    having = requests.select("missed", "traits", F.explode("traits").alias("one"))
+    single = stored(shared(having, "one"), "common")
+    common = single.select(F.col("traits")[0].alias("one"))
+    having = having.join(common, "one", "left_semi")
+    both = having.select("missed", "one", F.explode("traits").alias("other")).where("one < other").join(
+        common.withColumnRenamed("one", "other"), "other", "left_semi")
+    double = shared(both, "one", "other")
     share = F.col("unanswered") / F.col("requests")
     lift = share / F.lit(n_missed / n) if n_missed else F.lit(None).cast("double")
-    return single.withColumn("traits", F.array("traits")).unionByName(double).withColumn("lift", lift)
+    return single.unionByName(double).withColumn("lift", lift)

@@ -70,6 +70,25 @@ def test_failure_drivers_equal_plain_counts(spark, folder):
     assert {tuple(r.traits): (r.requests, r.unanswered, r.lift) for r in got} == want
 
 
+def test_failure_drivers_form_pairs_without_regrouping_requests(spark, folder):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # more than the common traits take, less than the requests
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    try:
+        plan = failure_drivers(spark, folder[0])._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan and "collect_list" not in plan
+
+
+def test_failure_drivers_without_traits_or_requests(spark, tmp_path):
+    # made-up requests without path, headers or body, and a log without any
+    bare = [(f"k{i}", T0, None, "REQUEST", None, None, None, "commit.log", 0, i) for i in range(120)]
+    for name, rows in ("bare", bare), ("none", []):
+        spark.createDataFrame(rows, LOG_SCHEMA).write.parquet(f"{tmp_path}/{name}/commit_log.parquet")
+        assert failure_drivers(spark, f"{tmp_path}/{name}").collect() == []
+
+
 def test_body_fields_count_every_request_once(spark, folder):
     path, rows = folder
     got = {(r.url, r.path): (r.kinds, r.requests, r["values"]) for r in body_fields(spark, path).collect()}
