@@ -163,9 +163,12 @@ def unanswered_stream(log: DataFrame, delay: str, sla_ms: int = 250) -> DataFram
     """Requests with no response of their key in [t, t + sla], each written
     once, after the watermark has passed t + sla.
 
-    Spans are short, as each request of a key is compared with the responses of its span."""
-    spans = _spans(log, delay, 0, sla_ms, max(1000, sla_ms)).where(F.col("own") | (F.col("action") == RESPONSE))
-    groups = spans.groupBy("key", "span").agg(
+    Spans are short, as each request of a key is compared with the responses of its span.
+    Few records share one, so they are grouped only where their state is: grouping them before
+    the shuffle as well would sort whole requests there to little use. Responses leave their payload behind."""
+    payload = {c: F.when(F.col("action") == REQUEST, F.col(c)) for c in ("url", "headers", "body", "status")}
+    spans = _spans(log.withColumns(payload), delay, 0, sla_ms, max(1000, sla_ms)).where(F.col("own") | (F.col("action") == RESPONSE))
+    groups = spans.repartition("key", "span").groupBy("key", "span").agg(
         F.collect_list(F.when(F.col("action") == RESPONSE, F.col("t"))).alias("answers"),
         _own_requests(PAYLOAD).alias("requests"))
     answered = lambda r: F.exists("answers", lambda t: (t >= r["at"]["t"]) & (t <= r["at"]["t"] + sla_ms))
